@@ -3,7 +3,8 @@
 Each ``sql/<query>.sql`` file states a query's result in plain SQL over the
 source tables registered as views under their own names. The tests run them
 with DuckDB and compare with the Spark result. A line ``-- include: NAME``
-inserts the shared common table expressions of ``sql/NAME.sql``.
+inserts the shared common table expressions of ``sql/NAME.sql``; such
+fragments have names starting with an underscore.
 """
 
 from __future__ import annotations
@@ -25,5 +26,4 @@ def load_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of complete statements (shared fragments are left out)."""
-    fragments = {"delivery_base", "maintenance_parsed"}
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in fragments)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
