@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
+from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import Analysis
+from wayline.sources.tables import Sources
 
 
 def _analysis(spark: SparkSession, folder: str) -> Analysis:
@@ -144,3 +146,115 @@ def customer_watchlists(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return _analysis(spark, folder).vehicle_rankings
+
+
+# Data quality ----------------------------------------------------------------------
+
+def _rules(spark: SparkSession, folder: str) -> QualityRules:
+    return QualityRules(spark, Sources(spark, folder))
+
+
+def check_schema(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.schema())
+
+
+def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.manifest())
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder).primary_key_findings()
+
+
+def check_required(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.required())
+
+
+def check_business_key(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.business_key())
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.foreign_key())
+
+
+def check_category(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.category())
+
+
+def check_numeric_range(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.numeric_range())
+
+
+def check_ceiling(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.ceiling())
+
+
+def check_status_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.status_matrix())
+
+
+def check_conditional_fields(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.conditional_fields())
+
+
+def check_required_child(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.required_child())
+
+
+def check_chronology(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.chronology())
+
+
+def check_event_window(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.event_window())
+
+
+def check_monotonic(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.monotonic())
+
+
+def check_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.capacity())
+
+
+def check_interval_conflict(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.interval_conflict())
+
+
+def check_prior_history(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.prior_history())
+
+
+def check_resource_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder).resource_overlap()
+
+
+def check_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return rules.findings(rules.follow_up())
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder).report()
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder).gate()
