@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
+from wayline.plans import audits, quality
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import Analysis
+from wayline.session import run_folder
+from wayline.sources import loading, sinks
+from wayline.sources.maintenance import coerce_maintenance
 from wayline.sources.tables import Sources
 
 
@@ -258,3 +262,71 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return _rules(spark, folder).gate()
+
+
+def completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.completeness(_rules(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_columns(Sources(spark, folder))
+
+
+def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_columns(Sources(spark, folder), approximate=True)
+
+
+def profile_top_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_top_values(Sources(spark, folder))
+
+
+# Sources, loads and sinks ------------------------------------------------------------
+
+def source_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.source_scan(Sources(spark, folder))
+
+
+def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+    return coerce_maintenance(Sources(spark, folder)["maintenance_log"])
+
+
+def typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded against declared counts; a load with a target writes only when all match."""
+    return loading.typed_load(Sources(spark, folder))
+
+
+def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.load_manifest(Sources(spark, folder))
+
+
+def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.table_fingerprints(Sources(spark, folder))
+
+
+def report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quality report as CSV and JSON lines; return the CSV read back as text."""
+    report = _rules(spark, folder).report()
+    paths = sinks.write_report(report, run_folder(spark, "reports"))
+    return sinks.read_csv_text(spark, paths["csv"], report.columns)
+
+
+# Audits ----------------------------------------------------------------------------
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_sources(_analysis(spark, folder))
+
+
+def audit_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_grain(_analysis(spark, folder))
+
+
+def reconcile_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.reconcile_status_counts(_analysis(spark, folder))
+
+
+def reconcile_child_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.reconcile_child_totals(_analysis(spark, folder))
+
+
+def audit_formulas(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_formulas(_analysis(spark, folder))

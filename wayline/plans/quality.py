@@ -21,6 +21,7 @@ from wayline.operators.findings import (
     FINDING_COLUMNS, Check, RowRule, empty_failures, failures, gate, literal_findings,
     ordered_report, row_rule_failures, summarise,
 )
+from wayline.operators.profiling import PROFILE_COLUMNS, filled_cells, profile_table, share, top_values
 from wayline.plans import contracts as C
 from wayline.plans.marts import clean_deliveries, trip_intervals, unique_visits
 from wayline.sources.maintenance import coerce_maintenance
@@ -618,3 +619,37 @@ def blocked_intervals(intervals: DataFrame, resource: str, id_column: str, start
                             F.col(id_column).alias("id"))).over(before)
     return ranked.withColumn("_latest", latest).where(F.col(start) < F.col("_latest.end")).select(
         "*", F.col("_latest.id").alias("blocking_id")).drop("_pos", "_latest")
+
+
+def completeness(rules: QualityRules) -> DataFrame:
+    """Filled share of required cells per table, of delivered financial fields, and overall."""
+    parts = []
+    for table in C.DATA_TABLES:
+        frame = rules.typed(table)
+        if frame is None:
+            continue
+        if table == "maintenance_log":
+            frame = frame.drop("parse_failures")
+        parts.append(filled_cells(frame, list(C.required_columns(table))).select(
+            F.lit(table).alias("scope"), "*"))
+    tables = _union(parts)
+    scoped = tables.withColumn("completeness", share())
+    out = scoped
+    d = rules.usable("deliveries", "delivery_status")
+    if d is not None:
+        out = out.unionByName(filled_cells(d, list(C.DELIVERED_REQUIRED), F.col("delivery_status") == "delivered")
+                              .select(F.lit("delivered_rows").alias("scope"), "*").withColumn("completeness", share()))
+    overall = scoped.agg(F.round(F.avg("completeness"), 6).alias("completeness")).select(
+        F.lit("overall").alias("scope"), F.lit(None).cast("bigint").alias("required_cells"),
+        F.lit(None).cast("bigint").alias("filled_cells"), "completeness")
+    return out.unionByName(overall)
+
+
+def profile_columns(sources: Sources, approximate: bool = False) -> DataFrame:
+    """Profiles of every present data table; the maintenance log as stored text."""
+    frames = [profile_table(sources[t], t, approximate) for t in C.DATA_TABLES if sources.has(t)]
+    return _union(frames).select(*PROFILE_COLUMNS)
+
+
+def profile_top_values(sources: Sources, top_n: int = 5) -> DataFrame:
+    return _union([top_values(sources[t], t, top_n) for t in C.DATA_TABLES if sources.has(t)])

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "wayline") -> SparkSession:
+                  app_name: str = "wayline", driver_memory: str = "8g") -> SparkSession:
     """Session with the settings the jobs assume: UTC clock, ANSI SQL, AQE on.
 
     On a cluster, pass the master through ``spark-submit`` and size
     ``spark.sql.shuffle.partitions`` to the data; AQE coalesces small
-    partitions and splits skewed join partitions at run time.
+    partitions and splits skewed join partitions at run time. In local mode
+    every task runs inside the driver, so ``driver_memory`` is the heap the
+    whole job shares; it only applies when this call starts the JVM.
     """
     return (
         SparkSession.builder.master(master)
@@ -26,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
 
