@@ -17,6 +17,15 @@ Layout:
   audits, studies, decisions and the end-to-end jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from wayline.session import build_session, shared_dir
 
+# Functions that run inside Python workers (pandas UDFs, per-partition model
+# sums) are shipped with the task by value, so executors need no copy of this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "shared_dir"]

@@ -7,10 +7,15 @@ collects it. These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
-from wayline.plans import audits, quality
+from wayline.operators import inference
+from wayline.operators.models import Design, fit_glm
+from wayline.plans import audits, decisions, hypotheses, jobs, quality, studies
+from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import Analysis
 from wayline.session import run_folder
@@ -330,3 +335,179 @@ def reconcile_child_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_formulas(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_formulas(_analysis(spark, folder))
+
+
+# Inference -------------------------------------------------------------------------
+
+def _studies(spark: SparkSession, folder: str) -> Studies:
+    a = _analysis(spark, folder)
+    return Studies(spark, a.delivery_features, a.vehicle_month_features)
+
+
+def feasibility_screen(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return studies.feasibility_screen(a.delivery_features, a.vehicle_month_features)
+
+
+def risk_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rate of delivered orders with a loading delay minus without."""
+    features = studies.delivered(_analysis(spark, folder).delivery_features)
+    return inference.risk_difference(features, "is_late", "has_loading_delay")
+
+
+def rate_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Breakdowns per km after a month with a scheduled service against without."""
+    months = studies.exposure_months(_analysis(spark, folder).vehicle_month_features)
+    return inference.rate_ratio(months, "had_scheduled_maintenance_previous_month", "breakdown_count",
+                                "actual_distance_km")
+
+
+def fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss-making by slight overload, over all complete deliveries and per vehicle type."""
+    features = studies.complete(_analysis(spark, folder).delivery_features)
+    overall = inference.fisher_exact(features, "is_loss_making", "operational_overload")
+    return overall.unionByName(inference.fisher_exact(features, "is_loss_making", "operational_overload",
+                                                      "vehicle_type"))
+
+
+def bootstrap_mean_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit of complete deliveries with a breakdown minus without, seeded bootstrap interval."""
+    features = studies.complete(_analysis(spark, folder).delivery_features)
+    return inference.bootstrap_mean_difference(features, "delivery_profit", "has_breakdown", "delivery_id")
+
+
+def logit_robust(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratios of the loading-delay model (study H1) with HC3 intervals."""
+    base, outcome, exposure, numeric, categorical = studies.binary_studies(
+        _analysis(spark, folder).delivery_features)["H1"]
+    return hypotheses.coefficients(spark, base, Design(outcome, [exposure, *numeric], categorical), "binomial",
+                                   exponentiate=True)
+
+
+def standardized_risk_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Model-standardised late-risk difference for a loading delay (study H1)."""
+    base, outcome, exposure, numeric, categorical = studies.binary_studies(
+        _analysis(spark, folder).delivery_features)["H1"]
+    design = Design(outcome, [exposure, *numeric], categorical)
+    fit = fit_glm(base, design, "binomial")
+    schema = "exposure string, estimate double, std_error double, ci_low double, ci_high double, p_value double, n bigint"
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    r = studies.standardized_risk_difference(base, design, fit, exposure)
+    return spark.createDataFrame([(exposure, r["estimate"], r["std_error"], r["ci_low"], r["ci_high"],
+                                   r["p_value"], r["n"])], schema)
+
+
+def ols_robust(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit effect of a breakdown (study H3), least squares with HC3 errors."""
+    features = studies.complete(_analysis(spark, folder).delivery_features)
+    return hypotheses.coefficients(spark, features, studies.h3_profit_design(), "gaussian")
+
+
+def trimmed_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """The profit model refitted inside the outcome's 1st-99th percentiles."""
+    features = studies.complete(_analysis(spark, folder).delivery_features)
+    design = studies.h3_profit_design()
+    return hypotheses.coefficients(spark, studies.trimmed(features, design), design, "gaussian")
+
+
+def _count_table(spark, fit, extra: str):
+    schema = f"term string, estimate double, rate_ratio double, std_error double, n bigint, {extra} double"
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    value = fit.dispersion if extra == "dispersion" else fit.alpha
+    value = None if value is None else float(value)
+    return spark.createDataFrame([(t, float(b), math.exp(b), float(s), int(fit.n), value)
+                                  for t, b, s in zip(fit.terms, fit.beta, fit.std_error)], schema)
+
+
+def poisson_offset(spark: SparkSession, folder: str) -> DataFrame:
+    months = studies.exposure_months(_analysis(spark, folder).vehicle_month_features)
+    return _count_table(spark, fit_glm(months, studies.h4_design(), "poisson"), "dispersion")
+
+
+def negative_binomial(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted only when the Poisson model is over-dispersed (dispersion above 1.5)."""
+    months = studies.exposure_months(_analysis(spark, folder).vehicle_month_features)
+    poisson = fit_glm(months, studies.h4_design(), "poisson")
+    if poisson is None or poisson.dispersion is None or poisson.dispersion <= 1.5:
+        return _count_table(spark, None, "alpha")
+    return _count_table(spark, fit_glm(months, studies.h4_design(), "negbin"), "alpha")
+
+
+def fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted profit effect of each customer with 90+ complete deliveries against the baseline customer."""
+    return _studies(spark, folder).fixed_effects().effects
+
+
+def model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    return hypotheses.model_diagnostics_table(spark, _studies(spark, folder))
+
+
+def study_loading_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return _studies(spark, folder).run("H1")
+
+
+def study_express(spark: SparkSession, folder: str) -> DataFrame:
+    return _studies(spark, folder).run("H2")
+
+
+def study_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return _studies(spark, folder).run("H3")
+
+
+def study_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    return _studies(spark, folder).run("H4")
+
+
+def study_customer_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return _studies(spark, folder).run("H5")
+
+
+def study_overload(spark: SparkSession, folder: str) -> DataFrame:
+    return hypotheses.overload_summary(_analysis(spark, folder).delivery_features)
+
+
+def hypothesis_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return hypotheses.verdicts(_studies(spark, folder).all_results())
+
+
+# Decisions and jobs --------------------------------------------------------------------
+
+def scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: late cases a measure with 50% coverage and 30% effect would prevent."""
+    return decisions.scenario_analysis(_analysis(spark, folder).delivery_performance)
+
+
+def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.quality_run(spark, folder, run_folder(spark, "quality"))
+
+
+def gated_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.gated_build(spark, folder, run_folder(spark, "warehouse"))
+
+
+def eda_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.eda_run(spark, folder, run_folder(spark, "analysis"))
+
+
+def hypotheses_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.hypotheses_run(spark, folder, run_folder(spark, "hypotheses"))
+
+
+def recommendations_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.recommendations_run(spark, folder, run_folder(spark, "recommendations"))
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.publish_tables(spark, folder, run_folder(spark, "published"))
+
+
+def reconcile_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """The marts against a typed copy written for publishing."""
+    source = jobs.publication_sources(spark, folder)
+    stage = run_folder(spark, "publication-check")
+    for name, frame in source.items():
+        jobs.publish_ready(frame).write.parquet(f"{stage}/{name}")
+    copy = {name: spark.read.parquet(f"{stage}/{name}") for name in source}
+    return jobs.reconcile_publication(source, copy)
