@@ -148,13 +148,15 @@ def bootstrap_mean_difference(frame: DataFrame, outcome: str, exposure: str, key
     replicate). The replicate sums are a grouped aggregation combined
     map-side, so only iterations x 2 partial sums per task are shuffled.
     """
+    # Exact decimal sums make the result independent of summation order, hence of partitioning.
     rows = frame.where(F.col(outcome).isNotNull() & F.col(exposure).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(outcome).cast("double").alias("_y"), F.col(exposure).cast("int").alias("_x"))
+        F.col(key).alias("_k"), F.col(outcome).cast("decimal(28,8)").alias("_y"),
+        F.col(exposure).cast("int").alias("_x"))
     exact = rows.agg(
         F.count(F.when(F.col("_x") == 1, 1)).cast("bigint").alias("n1"),
         F.count(F.when(F.col("_x") == 0, 1)).cast("bigint").alias("n0"),
-        (F.avg(F.when(F.col("_x") == 1, F.col("_y"))) - F.avg(F.when(F.col("_x") == 0, F.col("_y"))))
-        .alias("mean_difference"),
+        (F.avg(F.when(F.col("_x") == 1, F.col("_y"))).cast("double")
+         - F.avg(F.when(F.col("_x") == 0, F.col("_y"))).cast("double")).alias("mean_difference"),
     )
     draws = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("_b"))
     bits = F.xxhash64(F.lit(seed), F.col("_k"), F.col("_b"))
@@ -167,7 +169,8 @@ def bootstrap_mean_difference(frame: DataFrame, outcome: str, exposure: str, key
         F.sum(F.when(F.col("_x") == 0, F.col("_w") * F.col("_y"))).alias("s0"),
     )
     diffs = sums.select(F.when((F.col("w1") > 0) & (F.col("w0") > 0),
-                               F.col("s1") / F.col("w1") - F.col("s0") / F.col("w0")).alias("_d"))
+                               F.col("s1").cast("double") / F.col("w1")
+                               - F.col("s0").cast("double") / F.col("w0")).alias("_d"))
     interval = diffs.agg(F.percentile("_d", [0.025, 0.975]).alias("_q"))
     enough = (F.col("n1") >= 2) & (F.col("n0") >= 2)
     return exact.crossJoin(interval).select(
