@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.operators.ranking import rank_with_min_sample as _rank
 from wayline.operators import inference
 from wayline.operators.models import Design, fit_glm
-from wayline.plans import audits, decisions, hypotheses, jobs, quality, studies
+from wayline.plans import audits, decisions, defects, hypotheses, jobs, quality, studies
 from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import Analysis
@@ -511,3 +511,10 @@ def reconcile_publication(spark: SparkSession, folder: str) -> DataFrame:
         jobs.publish_ready(frame).write.parquet(f"{stage}/{name}")
     copy = {name: spark.read.parquet(f"{stage}/{name}") for name in source}
     return jobs.reconcile_publication(source, copy)
+
+
+def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Plant seven known defects into written copies of the tables; return the manifest."""
+    tables, manifest = defects.plant(spark, Sources(spark, folder))
+    defects.write_copies(tables, run_folder(spark, "defects"))
+    return manifest
