@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
@@ -340,8 +341,10 @@ def audit_formulas(spark: SparkSession, folder: str) -> DataFrame:
 # Inference -------------------------------------------------------------------------
 
 def _studies(spark: SparkSession, folder: str) -> Studies:
+    """The studies over feature tables kept in memory (spilling to disk), since every fit reads them."""
     a = _analysis(spark, folder)
-    return Studies(spark, a.delivery_features, a.vehicle_month_features)
+    return Studies(spark, a.delivery_features.persist(StorageLevel.MEMORY_AND_DISK),
+                   a.vehicle_month_features.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def feasibility_screen(spark: SparkSession, folder: str) -> DataFrame:
