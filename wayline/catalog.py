@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
 from wayline.operators import inference
-from wayline.operators.models import Design, fit_glm
+from wayline.operators.models import Design, fit_glm, safe_exp
 from wayline.plans import audits, decisions, defects, hypotheses, jobs, quality, studies
 from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
@@ -420,7 +420,7 @@ def _count_table(spark, fit, extra: str):
         return spark.createDataFrame([], schema)
     value = fit.dispersion if extra == "dispersion" else fit.alpha
     value = None if value is None else float(value)
-    return spark.createDataFrame([(t, float(b), math.exp(b), float(s), int(fit.n), value)
+    return spark.createDataFrame([(t, float(b), safe_exp(b), float(s), int(fit.n), value)
                                   for t, b, s in zip(fit.terms, fit.beta, fit.std_error)], schema)
 
 

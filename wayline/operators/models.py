@@ -68,6 +68,11 @@ class Fit:
         return float(self.beta[i]), float(self.std_error[i])
 
 
+def safe_exp(x: float) -> float:
+    """exp that gives infinity instead of raising for very large arguments."""
+    return math.exp(x) if x < 709 else float("inf")
+
+
 def normal_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
@@ -360,6 +365,6 @@ def coefficient_table(spark, fit: Fit | None, exponentiate: bool = False) -> Dat
         lo, hi = b - 1.959963984540054 * s, b + 1.959963984540054 * s
         pv = normal_two_sided(b / s) if s > 0 else None
         if exponentiate:
-            b, lo, hi = math.exp(b), math.exp(lo), math.exp(hi)
+            b, lo, hi = safe_exp(b), safe_exp(lo), safe_exp(hi)
         rows.append((t, float(b), float(s), float(lo), float(hi), pv, fit.n))
     return spark.createDataFrame(rows, schema)

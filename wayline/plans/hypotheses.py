@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators import inference
-from wayline.operators.models import Design, coefficient_table, fit_glm, normal_two_sided
+from wayline.operators.models import Design, coefficient_table, fit_glm, normal_two_sided, safe_exp
 from wayline.plans import studies as S
 
 RESULT_SCHEMA = (
@@ -66,8 +66,8 @@ class Studies:
         b, se = fit.coefficient(exposure)
         srd = S.standardized_risk_difference(base, design, fit, exposure)
         effect = practical(srd["estimate"])
-        rows.append(_row(study, "logit", "odds_ratio", math.exp(b), math.exp(b - S.Z95 * se),
-                         math.exp(b + S.Z95 * se), normal_two_sided(b / se) if se > 0 else None, fit.n,
+        rows.append(_row(study, "logit", "odds_ratio", safe_exp(b), safe_exp(b - S.Z95 * se),
+                         safe_exp(b + S.Z95 * se), normal_two_sided(b / se) if se > 0 else None, fit.n,
                          feasible, diag["passed"], effect))
         rows.append(_row(study, "standardized", "risk_difference", srd["estimate"], srd["ci_low"], srd["ci_high"],
                          srd["p_value"], srd["n"], feasible, diag["passed"], effect))
@@ -86,8 +86,8 @@ class Studies:
             if fit is None:
                 return []
             b, se = fit.coefficient("log1p_loading_delay")
-            return [_row("H1", "sensitivity_log1p_minutes", "odds_ratio_per_log_minute", math.exp(b),
-                         math.exp(b - S.Z95 * se), math.exp(b + S.Z95 * se), normal_two_sided(b / se), fit.n)]
+            return [_row("H1", "sensitivity_log1p_minutes", "odds_ratio_per_log_minute", safe_exp(b),
+                         safe_exp(b - S.Z95 * se), safe_exp(b + S.Z95 * se), normal_two_sided(b / se), fit.n)]
         return self._binary("H1", lambda rd: rd is not None and rd >= 0.01, minutes)
 
     def express(self) -> list[tuple]:
@@ -97,8 +97,8 @@ class Studies:
             if fit is None:
                 return []
             b, se = fit.coefficient("is_express")
-            return [_row("H2", "sensitivity_no_event_controls", "odds_ratio", math.exp(b),
-                         math.exp(b - S.Z95 * se), math.exp(b + S.Z95 * se), normal_two_sided(b / se), fit.n)]
+            return [_row("H2", "sensitivity_no_event_controls", "odds_ratio", safe_exp(b),
+                         safe_exp(b - S.Z95 * se), safe_exp(b + S.Z95 * se), normal_two_sided(b / se), fit.n)]
         return self._binary("H2", lambda rd: rd is not None and abs(rd) >= 0.005, no_events)
 
     def breakdown(self) -> list[tuple]:
@@ -139,9 +139,9 @@ class Studies:
         lo, hi = b - S.Z95 * se, b + S.Z95 * se
         diag = S.diagnostics(primary, gate["events"], check_condition=False)
         stable = (hi - lo) < 10
-        rr = math.exp(b)
+        rr = safe_exp(b)
         effect = abs(rr - 1) >= 0.20
-        rows.append(_row("H4", family, "rate_ratio", rr, math.exp(lo), math.exp(hi),
+        rows.append(_row("H4", family, "rate_ratio", rr, safe_exp(lo), safe_exp(hi),
                          normal_two_sided(b / se) if se > 0 else None, primary.n, feasible,
                          diag["passed"] and stable, effect))
         crude = inference.rate_ratio(months, term, "breakdown_count", "actual_distance_km").first()
@@ -150,8 +150,8 @@ class Studies:
         hours = fit_glm(months, S.h4_design("trip_hours"), family if family == "poisson" else "negbin")
         if hours is not None:
             hb, hse = hours.coefficient(term)
-            rows.append(_row("H4", "sensitivity_hours_offset", "rate_ratio", math.exp(hb),
-                             math.exp(hb - S.Z95 * hse), math.exp(hb + S.Z95 * hse),
+            rows.append(_row("H4", "sensitivity_hours_offset", "rate_ratio", safe_exp(hb),
+                             safe_exp(hb - S.Z95 * hse), safe_exp(hb + S.Z95 * hse),
                              normal_two_sided(hb / hse) if hse > 0 else None, hours.n))
         return rows
 
