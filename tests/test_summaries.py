@@ -6,7 +6,7 @@ from compare import compare
 from wayline import catalog
 from wayline.plans.sql_checks import load_sql
 
-SQL_CHECKED = ["event_type_costs", "customer_route_profitability"]
+SQL_CHECKED = ["event_type_costs", "customer_route_profitability", "route_priority_reliability"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
