@@ -13,7 +13,7 @@ from wayline.sources.tables import FrameSources, Sources
 
 SQL_CHECKED = [
     "check_interval_conflict", "check_resource_overlap", "check_event_window", "check_prior_history",
-    "check_follow_up", "check_capacity", "check_status_matrix", "check_monotonic",
+    "check_follow_up", "check_capacity", "check_status_matrix", "check_monotonic", "check_foreign_key",
 ]
 
 
