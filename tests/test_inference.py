@@ -17,7 +17,7 @@ def test_risk_difference_known_answer(spark):
     assert (row.n1, row.n0) == (80, 80)
     assert row.risk_difference == pytest.approx(0.25)
     se = math.sqrt(0.75 * 0.25 / 80 + 0.5 * 0.5 / 80)
-    assert row.ci_low == pytest.approx(0.25 - 1.959963984540054 * se)
+    assert row.ci_low == pytest.approx(0.25 - 1.96 * se)
 
 
 def test_risk_difference_empty_arm_is_null(spark):
@@ -106,6 +106,24 @@ def test_fit_matches_dense_numpy_with_hc3(spark, family, outcome, offset):
     assert np.allclose(fit.beta, b, atol=1e-8) and np.allclose(fit.std_error, se, atol=1e-8)
 
 
+@pytest.mark.parametrize("alpha", [0.05, 0.5, 3.0])
+def test_negative_binomial_recovers_its_dispersion(spark, alpha):
+    rng = np.random.default_rng(5)
+    n = 20_000
+    df = pd.DataFrame({"x": rng.normal(size=n), "e": rng.uniform(500, 3000, n)})
+    mu = np.exp(-6.5 + 0.4 * df.x) * df.e
+    df["y"] = rng.poisson(rng.gamma(1 / alpha, alpha * mu)).astype(float)
+    fit = fit_glm(spark.createDataFrame(df), Design("y", ["x"], offset="e"), "negbin")
+    assert fit.converged
+    assert fit.alpha == pytest.approx(alpha, rel=0.15)
+    assert fit.beta == pytest.approx([-6.5, 0.4], abs=0.08)
+
+
+def test_count_model_without_a_finite_maximum_gives_no_fit(spark):
+    rows = [(float(i % 4) if i % 2 else 0.0, "some" if i % 2 else "none") for i in range(400)]
+    assert fit_glm(spark.createDataFrame(rows, "y double, g string"), Design("y", [], ["g"]), "poisson") is None
+
+
 def test_singular_design_gives_no_fit(spark):
     frame = spark.createDataFrame([(float(i), float(i), 2.0 * i) for i in range(20)], "y double, a double, b double")
     assert fit_glm(frame, Design("y", ["a", "b"]), "gaussian") is None

@@ -26,3 +26,11 @@ def test_unlimited_numbering_is_dense_across_partitions(spark):
     out = number_sorted(frame.orderBy("v")).collect()
     assert sorted(r["rank"] for r in out) == list(range(1, 1001))
     assert all(r["rank"] == r["v"] + 1 for r in out)
+
+
+def test_unlimited_numbering_keeps_wide_rows_when_few_columns_are_read(spark):
+    wide = spark.range(0, 400_000, 1, 16).selectExpr(
+        "id", "(id * 7919) % 400000 AS v", "repeat(sha2(cast(id AS string), 256), 3) AS payload")
+    out = number_sorted(wide.orderBy("v")).selectExpr("id", "v", "rank", "length(payload) AS n")
+    row = out.selectExpr("count(*)", "count(DISTINCT id)", "sum(CASE WHEN rank = v + 1 THEN 0 ELSE 1 END)", "min(n)").first()
+    assert tuple(row) == (400_000, 400_000, 0, 192)

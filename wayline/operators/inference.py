@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-Z95 = 1.959963984540054
+from wayline.operators.models import Z95
 
 
 def _group(by: list[str] | None) -> tuple[list[Column], Column]:

@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Normal quantile of all 95% intervals, rounded as the reports state it.
+Z95 = 1.96
 FAMILIES = ("gaussian", "binomial", "poisson", "negbin")
 
 
@@ -237,8 +239,11 @@ def fit_glm(frame: DataFrame, design: Design, family: str = "gaussian", max_iter
             lv: dict[str, list[str]] | None = None) -> Fit | None:
     """Maximum-likelihood fit with robust (HC3 or HC0) standard errors.
 
-    Returns None when the design is singular. For ``negbin`` the dispersion
-    alpha is estimated jointly (alternating Newton steps) unless given.
+    Returns None when the design is singular, and for counts also when the
+    likelihood has no finite maximum, as with a category that has no event.
+    For ``negbin`` the dispersion alpha is estimated jointly unless given:
+    from the Poisson coefficients on, each pass takes one step for them and
+    one bounded Newton step in log(alpha), until both stand still.
     """
     if family not in FAMILIES:
         raise ValueError(f"family must be one of {FAMILIES}")
@@ -257,6 +262,11 @@ def _fit(rows, design, family, max_iter, tol, hc, alpha, lv):
     est_alpha = family == "negbin" and alpha is None
     a = 1.0 if alpha is None else alpha
     beta = np.zeros(p)
+    if family == "negbin":
+        start = _fit(rows, design, "poisson", max_iter, tol, hc, None, lv)
+        if start is None:
+            return None
+        beta = start.beta
     warnings: list[str] = []
 
     def pass_gram(b, alpha_value):
@@ -294,22 +304,22 @@ def _fit(rows, design, family, max_iter, tol, hc, alpha, lv):
             new = np.linalg.solve(gram, rhs)
         except np.linalg.LinAlgError:
             new = np.linalg.lstsq(gram, rhs, rcond=None)[0]
+        alpha_step = 0.0
         if est_alpha:
             r = 1.0 / a
-            score, hess = extra[2], extra[3]
-            if hess < 0:
-                r = max(r - score / hess, 1e-8)
-            else:
-                r = r * 2.0 if score > 0 else r / 2.0
-            a = min(max(1.0 / r, 1e-10), 1e8)
+            slope, bend = r * extra[2], r * r * extra[3] + r * extra[2]
+            alpha_step = float(np.clip(-slope / bend, -1, 1)) if bend < 0 else float(np.sign(slope))
+            a = math.exp(-(math.log(r) + alpha_step))
         step = np.max(np.abs(new - beta)) if p else 0.0
         beta = new
-        if family == "gaussian" or step < tol or abs(ll - prev_ll) < 1e-10 * (1 + abs(ll)):
+        if family == "gaussian" or (step < tol or abs(ll - prev_ll) < 1e-10 * (1 + abs(ll))) and abs(alpha_step) < 1e-6:
             converged = True
             break
         prev_ll = ll
     if family == "gaussian":
         converged = True
+    elif family in ("poisson", "negbin") and (not converged or step > 1e-3):
+        return None  # coefficients keep growing although the likelihood stands still
 
     gram, rhs, extra = _unpack_gram(pass_gram(beta, a), p)
     ll = extra[0]
@@ -362,7 +372,7 @@ def coefficient_table(spark, fit: Fit | None, exponentiate: bool = False) -> Dat
         return spark.createDataFrame([], schema)
     rows = []
     for t, b, s in zip(fit.terms, fit.beta, fit.std_error):
-        lo, hi = b - 1.959963984540054 * s, b + 1.959963984540054 * s
+        lo, hi = b - Z95 * s, b + Z95 * s
         pv = normal_two_sided(b / s) if s > 0 else None
         if exponentiate:
             b, lo, hi = safe_exp(b), safe_exp(lo), safe_exp(hi)

@@ -28,9 +28,10 @@ def number_sorted(ordered: DataFrame, name: str = "rank") -> DataFrame:
 
     ``monotonically_increasing_id`` encodes (partition, position) and grows
     along the sort; the offsets of the partitions are a running sum over one
-    row per partition.
+    row per partition. The tagged rows are checkpointed, because a second sort
+    could cut its partitions elsewhere than the one that was counted.
     """
-    tagged = ordered.withColumn("_row", F.monotonically_increasing_id())
+    tagged = ordered.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_row"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

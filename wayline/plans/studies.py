@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from wayline.operators import inference
 from wayline.operators.models import (
-    Design, Fit, _matrix, _summed, coefficient_table, f_upper_tail, fit_glm, levels, normal_two_sided,
+    Z95, Design, Fit, _matrix, _summed, coefficient_table, f_upper_tail, fit_glm, levels, normal_two_sided,
     prepare,
 )
 
 ALPHA = 0.05
-Z95 = 1.959963984540054
 COMMON_NUMERIC = ["distance_planned_1000km"]
 COMMON_CATEGORICAL = ["route_id", "vehicle_type", "calendar_month"]
 EVENT_FLAGS = ["has_loading_delay", "has_traffic", "has_weather", "has_breakdown", "has_route_deviation"]

@@ -31,7 +31,9 @@ class Sources:
         if name not in self._frames:
             try:
                 self._frames[name] = self.spark.read.parquet(self.path(name))
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._frames[name] = None
         return self._frames[name]
 
