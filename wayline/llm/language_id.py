@@ -93,7 +93,9 @@ class LanguageModel:
             fresh = list({w for words in found for w in words})
         if fresh:
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-            self.scores = np.concatenate((self.scores, self.word_scores(fresh)))
+            # The pattern also lets numerals such as "½" through, which are no evidence.
+            lettered = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in fresh])
+            self.scores = np.concatenate((self.scores, self.word_scores(fresh) * lettered[:, None]))
         get = self.known.__getitem__
         return np.array([self.scores[list(map(get, words))].sum(axis=0) if words else np.zeros(len(self.languages))
                          for words in found]).reshape(-1, len(self.languages))
