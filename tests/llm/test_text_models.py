@@ -71,6 +71,8 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, sf001):
     for row in ids.select("text", "ids", byte_bpe.decoded(bpe, "ids", docs).alias("back")).collect():
         assert np.frombuffer(bytes(row.ids), "<u4").tolist() == reference.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
+    for row in docs.select("text", byte_bpe.round_trip(bpe, "text", docs).alias("x")).collect():
+        assert bytes(row.x.ids) == bpe.encode([row.text])[0] and bytes(row.x.decoded) == (row.text or "").encode()
 
 
 def test_toxic_words_are_found_in_disguise_but_not_in_exceptions(spark, sf001):

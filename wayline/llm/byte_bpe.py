@@ -26,7 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer matches are encoded one by one.
 _SIDE_BY_SIDE = 64
 #: Matches whose tokens one Python worker keeps between texts.
-_KEPT_MATCHES = 500_000
+_KEPT_MATCHES = 300_000
+#: Characters of text taken at once.
+_CHARS_AT_ONCE = 1_000_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -41,7 +43,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, pattern
-        self.splitter = None
+        self.splitter = self.token = None
 
     def __getstate__(self):
         return self.ranks, self.pattern
@@ -52,7 +54,6 @@ class ByteBpe:
     def _prepare(self):
         self.splitter = regex.compile(self.pattern)
         self.known: dict[str, bytes] = {}
-        self.token = {rank: token for token, rank in self.ranks.items()}
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.base = max(self.ranks.values()) + 1
         pairs = {self.ranks[t[:k]] * self.base + self.ranks[t[k:]]: rank for t, rank in self.ranks.items()
@@ -74,8 +75,8 @@ class ByteBpe:
         return [b"".join(map(self.known.__getitem__, matches)) for matches in found]
 
     def decode(self, ids: bytes) -> bytes:
-        if self.splitter is None:
-            self._prepare()
+        if self.token is None:
+            self.token = {rank: token for token, rank in self.ranks.items()}
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
     def encode_matches(self, matches: list[bytes]) -> list[bytes]:
@@ -194,7 +195,8 @@ def encoded(bpe: ByteBpe, text: str | Column, docs: DataFrame) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([ids for part in in_parts(texts.tolist()) for ids in shared.get().encode(part)], dtype=object)
+            yield pd.Series([ids for part in in_parts(texts.tolist(), _CHARS_AT_ONCE)
+                             for ids in shared.get().encode(part)], dtype=object)
 
     return encode.asNondeterministic()(text)
 
@@ -209,3 +211,20 @@ def decoded(bpe: ByteBpe, ids: str | Column, docs: DataFrame) -> Column:
             yield pd.Series([None if x is None else shared.get().decode(x) for x in column], dtype=object)
 
     return decode.asNondeterministic()(ids)
+
+
+def round_trip(bpe: ByteBpe, text: str | Column, docs: DataFrame) -> Column:
+    """Column ``struct<ids binary, decoded binary>``: what ``encoded`` gives, and the bytes decoded from it.
+
+    Both are made by one Python worker, which takes half the memory of one after the other.
+    """
+    shared = Shared(docs.sparkSession, bpe)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [i for part in in_parts(texts.tolist(), _CHARS_AT_ONCE) for i in shared.get().encode(part)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(list(map(shared.get().decode, ids)), dtype=object)})
+
+    return both.asNondeterministic()(text)

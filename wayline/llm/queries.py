@@ -63,9 +63,8 @@ def byte_encoder() -> byte_bpe.ByteBpe:
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Number and checksum of every document's token ids, and the checksum of the text decoded from them."""
-    docs, bpe = read(spark, folder, "documents"), byte_encoder()
-    ids = docs.select("doc_id", byte_bpe.encoded(bpe, "text", docs).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decoded(bpe, "ids", docs).alias("decoded"))
+    docs = read(spark, folder, "documents")
+    both = docs.select("doc_id", byte_bpe.round_trip(byte_encoder(), "text", docs).alias("both")).select("doc_id", "both.*")
     return both.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
