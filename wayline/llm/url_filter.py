@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     ``allow``. Null and malformed URLs have an empty host and are allowed. Without ``html`` there are no links.
     """
     parts = pages.select(F.col(key).alias("key"), host_of(url).alias("host"), path_of(url).alias("path"))
-    ruled = _with_rule(parts, rules)
+    # Checkpointed, so that Spark can split the rows of a very common host in each join.
+    ruled = _with_rule(parts, rules).checkpoint()
     shares = ruled.groupBy("host").agg(
         F.avg((F.coalesce("verdict", F.lit("")) == "allow").cast("double")).alias("trust"),
         F.avg((F.coalesce("verdict", F.lit("")) == "block").cast("double")).alias("distrust"))
