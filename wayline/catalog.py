@@ -18,7 +18,7 @@ from wayline.operators.models import Design, fit_glm, safe_exp
 from wayline.plans import audits, decisions, defects, hypotheses, jobs, quality, studies
 from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
-from wayline.plans.warehouse import Analysis
+from wayline.plans.warehouse import MART_NAMES, Analysis
 from wayline.session import run_folder
 from wayline.sources import loading, sinks
 from wayline.sources.maintenance import coerce_maintenance
@@ -296,9 +296,18 @@ def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
     return coerce_maintenance(Sources(spark, folder)["maintenance_log"])
 
 
-def typed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded against declared counts; a load with a target writes only when all match."""
-    return loading.typed_load(Sources(spark, folder))
+def typed_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the typed tables below ``target`` if every count matches its declaration; return the counts.
+
+    A rejected load writes nothing. It raises ``LoadRejected`` if the caller named a target; else the counts tell why.
+    """
+    sources = Sources(spark, folder)
+    if target is not None:
+        return loading.typed_load(sources, target)
+    try:
+        return loading.typed_load(sources, run_folder(spark, "typed-load"))
+    except loading.LoadRejected:
+        return loading.load_check(sources)
 
 
 def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,12 +374,10 @@ def rate_ratio(spark: SparkSession, folder: str) -> DataFrame:
                                 "actual_distance_km")
 
 
-def fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """Loss-making by slight overload, over all complete deliveries and per vehicle type."""
+def fisher_exact(spark: SparkSession, folder: str, segment: str | None = None) -> DataFrame:
+    """Loss-making by slight overload over complete deliveries, in one row or per value of ``segment``."""
     features = studies.complete(_analysis(spark, folder).delivery_features)
-    overall = inference.fisher_exact(features, "is_loss_making", "operational_overload")
-    return overall.unionByName(inference.fisher_exact(features, "is_loss_making", "operational_overload",
-                                                      "vehicle_type"))
+    return inference.fisher_exact(features, "is_loss_making", "operational_overload", segment)
 
 
 def bootstrap_mean_difference(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,8 +493,10 @@ def quality_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quality_run(spark, folder, run_folder(spark, "quality"))
 
 
-def gated_build(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.gated_build(spark, folder, run_folder(spark, "warehouse"))
+def gated_build(spark: SparkSession, folder: str, root: str | None = None, fail_on: str = "error",
+                force: bool = False) -> DataFrame:
+    """Build the warehouse below ``root``, by default a new one."""
+    return jobs.gated_build(spark, folder, root or run_folder(spark, "warehouse"), fail_on, force)
 
 
 def eda_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,18 +511,20 @@ def recommendations_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.recommendations_run(spark, folder, run_folder(spark, "recommendations"))
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.publish_tables(spark, folder, run_folder(spark, "published"))
+def publish_tables(spark: SparkSession, folder: str, target: str | None = None, mode: str = "create") -> DataFrame:
+    """Write a version of the tables from ``folder`` and publish it below ``target``, by default a new one."""
+    version = run_folder(spark, "versions")
+    jobs.write_version(spark, Sources(spark, folder), version)
+    return jobs.publish_tables(spark, version, target or run_folder(spark, "published"), mode)
 
 
 def reconcile_publication(spark: SparkSession, folder: str) -> DataFrame:
-    """The marts against a typed copy written for publishing."""
-    source = jobs.publication_sources(spark, folder)
-    stage = run_folder(spark, "publication-check")
-    for name, frame in source.items():
-        jobs.publish_ready(frame).write.parquet(f"{stage}/{name}")
-    copy = {name: spark.read.parquet(f"{stage}/{name}") for name in source}
-    return jobs.reconcile_publication(source, copy)
+    """The marts of a written version against their copy, typed for publishing."""
+    version = run_folder(spark, "versions")
+    jobs.write_version(spark, Sources(spark, folder), version)
+    tables = jobs.version_tables(spark, version)
+    source = {name: tables[name] for name in MART_NAMES}
+    return jobs.reconcile_publication(source, {name: jobs.publish_ready(frame) for name, frame in source.items()})
 
 
 def inject_defects(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.columns import ratio
 from wayline.operators.findings import SEVERITIES
 from wayline.plans import audits, decisions, hypotheses, quality
 from wayline.plans.quality import QualityRules
@@ -147,26 +148,43 @@ def audit_version(wh: Warehouse) -> bool:
     return union.agg(F.coalesce(F.min(F.col("passed").cast("int")), F.lit(1))).first()[0] == 1
 
 
+PUBLISHED_DIMENSIONS = ("customer_accounts", "routes", "vehicles")
+LOAD_MANIFEST = "load_manifest"
+
+
+def write_version(spark: SparkSession, sources: Sources, version: str) -> dict[str, int]:
+    """Write the dimensions, the five marts and the load manifest below ``version``; return their row counts.
+
+    All marts come from one checkpoint of the joined deliveries. Of dimension rows that repeat their
+    first column one is kept.
+    """
+    built = SnapshotAnalysis(spark, sources)
+    tables = {t: sources[t].dropDuplicates([sources[t].columns[0]]) for t in PUBLISHED_DIMENSIONS}
+    tables |= {m: built.mart(m) for m in MART_NAMES}
+    tables[LOAD_MANIFEST] = loading.load_manifest(sources)
+    return {name: _write_counted(frame, f"{version}/{name}", name) for name, frame in tables.items()}
+
+
 def gated_build(spark: SparkSession, folder: str, root: str, fail_on: str = "error",
                 force: bool = False) -> DataFrame:
-    """Quality gate, marts written to a new version, audits, then an atomic promote."""
-    schema = "table_name string, status string, row_count bigint"
+    """Quality gate, tables written to a new version below ``root``, audits, then an atomic promote."""
     root = root.rstrip("/")
     run = uuid.uuid4().hex
-    gate = quality_run(spark, folder, f"{root}/quality/{run}", fail_on).first()
-    if gate.status == "failed":
-        return spark.createDataFrame([(m, "blocked", None) for m in MART_NAMES], schema)
+
+    def outcome(status: str, counts: dict[str, int] | None = None) -> DataFrame:
+        return spark.createDataFrame([(m, status, counts[m] if counts else None) for m in MART_NAMES],
+                                     "table_name string, status string, row_count bigint")
+
+    if quality_run(spark, folder, f"{root}/quality/{run}", fail_on).first().status == "failed":
+        return outcome("blocked")
     if read_pointer(spark, root) is not None and not force:
-        return spark.createDataFrame([(m, "exists", None) for m in MART_NAMES], schema)
-    sources = Sources(spark, folder)
-    version = f"{root}/versions/{run}"
-    built = Warehouse(spark, sources)
-    counts = {m: _write_counted(built.mart(m), f"{version}/{m}", m) for m in MART_NAMES}
-    loading.load_manifest(sources).write.mode("errorifexists").parquet(f"{version}/_load_manifest")
+        return outcome("exists")
+    sources, version = Sources(spark, folder), f"{root}/versions/{run}"
+    counts = write_version(spark, sources, version)
     if not audit_version(VersionWarehouse(spark, sources, version)):
-        return spark.createDataFrame([(m, "audit_failed", None) for m in MART_NAMES], schema)
+        return outcome("audit_failed")
     write_pointer(spark, root, version)
-    return spark.createDataFrame([(m, "built", counts[m]) for m in MART_NAMES], schema)
+    return outcome("built", counts)
 
 
 # Analysis ---------------------------------------------------------------------------------
@@ -229,16 +247,10 @@ def recommendations_run(spark: SparkSession, folder: str, out: str,
 
 # Publishing ---------------------------------------------------------------------------------
 
-PUBLISHED_DIMENSIONS = ("customer_accounts", "routes", "vehicles")
-
-
-def publication_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Dimensions (once per first-column value) and the five marts."""
-    sources = Sources(spark, folder)
-    wh = Warehouse(spark, sources)
-    tables = {t: sources[t].dropDuplicates([sources[t].columns[0]]) for t in PUBLISHED_DIMENSIONS}
-    tables.update({m: wh.mart(m) for m in MART_NAMES})
-    return tables
+def version_tables(spark: SparkSession, version: str) -> dict[str, DataFrame]:
+    """The nine tables of a written version: dimensions, marts and load manifest."""
+    names = (*PUBLISHED_DIMENSIONS, *MART_NAMES, LOAD_MANIFEST)
+    return {name: spark.read.parquet(f"{version.rstrip('/')}/{name}") for name in names}
 
 
 def publish_ready(frame: DataFrame) -> DataFrame:
@@ -260,9 +272,7 @@ def reconcile_publication(source: dict[str, DataFrame], target: dict[str, DataFr
     def metrics(tables: dict[str, DataFrame]) -> DataFrame:
         parts = []
         for name, frame in tables.items():
-            key = frame.columns[0] if name not in ("route_daily", "customer_monthly", "vehicle_reliability") else None
-            keys = {"route_daily": ("route_id", "calendar_date"), "customer_monthly": ("customer_id", "calendar_month"),
-                    "vehicle_reliability": ("vehicle_id", "calendar_month")}.get(name, (key,))
+            keys = audits.MART_KEYS.get(name, frame.columns[:1])
             parts.append(frame.agg(
                 F.count(F.lit(1)).cast("string").alias(f"row_count.{name}"),
                 F.count_distinct(*[F.col(k) for k in keys]).cast("string").alias(f"distinct_keys.{name}")))
@@ -276,7 +286,7 @@ def reconcile_publication(source: dict[str, DataFrame], target: dict[str, DataFr
         delivered = F.col("delivery_status") == "delivered"
         parts.append(perf.agg(
             F.count(F.when(delivered, 1)).cast("string").alias("delivered_count.delivery_performance"),
-            (F.count(F.when(F.col("is_on_time"), 1)) / F.count(F.when(delivered, 1))).cast("string")
+            ratio(F.count(F.when(F.col("is_on_time"), 1)), F.count(F.when(delivered, 1))).cast("string")
             .alias("otd.delivery_performance")))
         wide = parts[0]
         for p in parts[1:]:
@@ -293,28 +303,41 @@ def reconcile_publication(source: dict[str, DataFrame], target: dict[str, DataFr
     return joined.select("metric", "source_value", "target_value", F.coalesce(same, F.lit(False)).alias("matches"))
 
 
-def publish_tables(spark: SparkSession, folder: str, target_root: str, mode: str = "create") -> DataFrame:
-    """Copy to staging with explicit types, reconcile, then swap the target pointer."""
+def publish_tables(spark: SparkSession, version: str, target_root: str, mode: str = "create") -> DataFrame:
+    """Publish the tables of a written ``version`` below ``target_root``.
+
+    They are copied to a staging folder with explicit types and reconciled with the version; only then does
+    the target's pointer move to the copy. ``create`` fails if the target has been published before, ``replace``
+    doesn't, and ``validate_only`` compares the typed tables without writing anything. A version whose contents
+    change during the copy is not published.
+    """
     if mode not in ("create", "replace", "validate_only"):
         raise ValueError("mode must be create, replace or validate_only")
-    schema = "table_name string, source_rows bigint, published_rows bigint, status string"
-    target_root = target_root.rstrip("/")
-    before = loading.table_fingerprints(Sources(spark, folder)).collect()
-    source = publication_sources(spark, folder)
-    stage = f"{target_root}/staging/{uuid.uuid4().hex}"
-    counts = {n: _write_counted(publish_ready(f), f"{stage}/{n}", n) for n, f in source.items()}
-    staged = {n: spark.read.parquet(f"{stage}/{n}") for n in source}
-    manifest = spark.createDataFrame([(n, counts[n]) for n in source], "table_name string, rows bigint").withColumn(
-        "published_at", F.localtimestamp())
-    manifest.write.mode("errorifexists").parquet(f"{stage}/_publish_metadata")
-    ok = reconcile_publication(source, staged).agg(F.min(F.col("matches").cast("int"))).first()[0] == 1
-    after = loading.table_fingerprints(Sources(spark, folder)).collect()
-    unchanged = sorted(map(tuple, before)) == sorted(map(tuple, after))
+    target_root, source = target_root.rstrip("/"), version_tables(spark, version)
+
+    def outcome(status: str, counts: dict[str, int]) -> DataFrame:
+        return spark.createDataFrame(
+            [(n, counts[n], counts[n] if status == "published" else 0, status) for n in source],
+            "table_name string, source_rows bigint, published_rows bigint, status string")
+
+    def contents() -> dict[str, tuple]:
+        return {n: tuple(loading.fingerprint(f).first()) for n, f in version_tables(spark, version).items()}
+
+    def agrees(copy: dict[str, DataFrame]) -> bool:
+        return reconcile_publication(source, copy).where(~F.col("matches")).isEmpty()
+
+    before = contents()
+    counts = {n: rows for n, (rows, _) in before.items()}
     if mode == "validate_only":
-        status = "validated" if ok and unchanged else "failed"
-        return spark.createDataFrame([(n, counts[n], 0, status) for n in source], schema)
-    exists = read_pointer(spark, target_root) is not None
-    if not ok or not unchanged or (exists and mode == "create"):
-        return spark.createDataFrame([(n, counts[n], 0, "failed") for n in source], schema)
+        return outcome("validated" if agrees({n: publish_ready(f) for n, f in source.items()}) else "failed", counts)
+    if mode == "create" and read_pointer(spark, target_root) is not None:
+        return outcome("failed", counts)
+    stage = f"{target_root}/staging/{uuid.uuid4().hex}"
+    written = {n: _write_counted(publish_ready(f), f"{stage}/{n}", n) for n, f in source.items()}
+    spark.createDataFrame(list(written.items()), "table_name string, rows bigint").select(
+        "*", F.lit(version).alias("version"), F.localtimestamp().alias("published_at"),
+    ).write.mode("errorifexists").parquet(f"{stage}/_publish_metadata")
+    if not agrees({n: spark.read.parquet(f"{stage}/{n}") for n in source}) or contents() != before:
+        return outcome("failed", counts)
     write_pointer(spark, target_root, stage)
-    return spark.createDataFrame([(n, counts[n], counts[n], "published") for n in source], schema)
+    return outcome("published", counts)

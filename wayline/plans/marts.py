@@ -119,10 +119,11 @@ def delivery_base(deliveries: DataFrame, orders: DataFrame, vehicles: DataFrame,
     vehicle_cols = vehicles.select("vehicle_id", "capacity_kg").withColumn(
         "vehicle_found", F.lit(True)
     )
+    # Events first: the cleaned deliveries are already partitioned by delivery_id.
     joined = (
-        clean.join(order_cols, "order_id", "inner")
+        clean.join(event_totals(route_events), "delivery_id", "left")
+        .join(order_cols, "order_id", "inner")
         .join(vehicle_cols, "vehicle_id", "left")
-        .join(event_totals(route_events), "delivery_id", "left")
     )
     delivered = F.col("delivery_status") == "delivered"
     fill = {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in EVENT_COUNT_COLUMNS}
