@@ -1,20 +1,24 @@
 """Column profiles, frequent values and filled-cell shares of any table.
 
-Each profile is one aggregation per table: every column's statistics are
-computed in the same pass and turned into one row per column with
-``inline``. Frequent values unpivot the table into (column, value) pairs,
+Counts and ranges are one aggregation per table, turned into one row per column with
+``inline``. Exact distinct counts and quantiles come from the number of rows of each (column, value), counted and
+sorted over all tasks. Frequent values unpivot the table into (column, value) pairs,
 count them with a map-side combined ``groupBy`` and keep the top values per
 column with a ``row_number`` filter that Spark applies before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, DecimalType, NumericType, StringType, TimestampNTZType, TimestampType,
 )
 
+from wayline.operators.percentiles import percentiles_of, sorted_counts
+
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 PROFILE_COLUMNS = (
     "table_name", "column_name", "data_type", "row_count", "distinct_count", "null_count",
@@ -39,24 +43,25 @@ def _orderable(data_type) -> bool:
 
 def profile_table(frame: DataFrame, table: str, approximate: bool = False,
                   accuracy: int = 1_000, rsd: float = 0.01) -> DataFrame:
-    """One profile row per column of ``frame``, from a single aggregation."""
+    """One profile row per column of ``frame``, from a single aggregation.
+
+    Distinct counts and quantiles are sketched if ``approximate``, else left NULL.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
     for i, field in enumerate(frame.schema.fields):
         c, t = F.col(field.name), field.dataType
         aggs.append(F.count(c).alias(f"_n{i}"))
-        aggs.append((F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)).alias(f"_d{i}"))
+        if approximate:
+            aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
         if _orderable(t):
             aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
             lo, hi = as_text(F.col(f"_lo{i}"), t), as_text(F.col(f"_hi{i}"), t)
         else:
             lo = hi = F.lit(None).cast("string")
-        numeric = isinstance(t, NumericType)
+        numeric = approximate and isinstance(t, NumericType)
         if numeric:
-            value = c.cast("double")
-            q = (F.percentile_approx(value, list(QUANTILES), accuracy) if approximate
-                 else F.percentile(value, list(QUANTILES)))
-            aggs.append(q.alias(f"_q{i}"))
+            aggs.append(F.percentile_approx(c.cast("double"), list(QUANTILES), accuracy).alias(f"_q{i}"))
         quantile = [
             (F.col(f"_q{i}")[k] if numeric else F.lit(None).cast("double")).alias(f"p{int(p * 100):02d}")
             for k, p in enumerate(QUANTILES)
@@ -65,7 +70,7 @@ def profile_table(frame: DataFrame, table: str, approximate: bool = False,
             F.lit(field.name).alias("column_name"),
             F.lit(t.simpleString()).alias("data_type"),
             F.col("_rows").cast("bigint").alias("row_count"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
+            (F.col(f"_d{i}") if approximate else F.lit(None)).cast("bigint").alias("distinct_count"),
             (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("null_count"),
             F.when(F.col("_rows") > 0, (F.col("_rows") - F.col(f"_n{i}")) / F.col("_rows")).alias("null_share"),
             lo.alias("min_value"), hi.alias("max_value"), *quantile,
@@ -74,6 +79,27 @@ def profile_table(frame: DataFrame, table: str, approximate: bool = False,
     return wide.select(F.inline(F.array(*entries))).select(F.lit(table).alias("table_name"), "*")
 
 
+def profile_tables(frames: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
+    """Profiles of all columns of the named tables."""
+    profiles = reduce(DataFrame.unionByName, [profile_table(f, name, approximate) for name, f in frames.items()])
+    if approximate:
+        return profiles.select(*PROFILE_COLUMNS)
+    key = ["table_name", "column_name"]
+    values = reduce(DataFrame.unionByName, [frame.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                 as_text(f.name, f.dataType).alias("value"),
+                 (F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None)).cast("double").alias("number"))
+        for f in frame.schema.fields]))) for name, frame in frames.items()])
+    counts = sorted_counts(values.where("value is not null").groupBy(*key, "value", "number").agg(
+        F.count(F.lit(1)).alias("n")), key, ["number", "value"])
+    distinct = counts.groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct"))
+    quantiles = percentiles_of(counts, key, "number", list(QUANTILES))
+    names = PROFILE_COLUMNS[-len(QUANTILES):]
+    return profiles.join(distinct, key, "left").join(quantiles, key, "left").withColumns({
+        "distinct_count": F.coalesce("_distinct", F.lit(0).cast("bigint")),
+        **{name: F.col("percentiles")[i] for i, name in enumerate(names)}}).select(*PROFILE_COLUMNS)
+
+
 def top_values(frame: DataFrame, table: str, top_n: int = 5) -> DataFrame:
     """The ``top_n`` most frequent non-NULL values per column, plus the surplus of repeated rows."""
     pairs = F.array(*[

@@ -84,11 +84,12 @@ def quality_run(spark: SparkSession, folder: str, out: str, fail_on: str = "erro
     sources = Sources(spark, folder)
     rules = QualityRules(spark, sources, max_samples)
     out = out.rstrip("/")
-    sinks.write_report(rules.report(), f"{out}/findings")
+    findings = rules.report()
+    sinks.write_report(findings, f"{out}/findings")
     quality.profile_columns(sources).write.mode("errorifexists").parquet(f"{out}/profile_columns")
     quality.profile_top_values(sources).write.mode("errorifexists").parquet(f"{out}/profile_top_values")
     quality.completeness(rules).write.mode("errorifexists").parquet(f"{out}/completeness")
-    report = spark.read.schema(rules.report().schema).json(f"{out}/findings/json")
+    report = spark.read.schema(findings.schema).json(f"{out}/findings/json")
     gate = quality.gate(report, fail_on).where(F.col("table_name") == "ALL")
     present = sum(1 for t in sources.expected if sources.has(t))
     result = gate.select(

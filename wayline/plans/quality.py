@@ -21,7 +21,7 @@ from wayline.operators.findings import (
     FINDING_COLUMNS, Check, RowRule, empty_failures, failures, gate, literal_findings,
     ordered_report, row_rule_failures, summarise,
 )
-from wayline.operators.profiling import PROFILE_COLUMNS, filled_cells, profile_table, share, top_values
+from wayline.operators.profiling import filled_cells, profile_tables, share, top_values
 from wayline.plans import contracts as C
 from wayline.plans.marts import clean_deliveries, trip_intervals, unique_visits
 from wayline.sources.maintenance import coerce_maintenance
@@ -29,12 +29,17 @@ from wayline.sources.tables import Sources
 
 
 class Part:
-    """The checks one rule family declares, its failures and metadata-only findings."""
+    """The checks one rule family declares, and what decides them.
 
-    def __init__(self, checks: list[Check], failed: DataFrame, literal: DataFrame | None = None):
+    ``frames`` hold failures, ``rules`` are row rules by table, and ``literal`` holds findings known from metadata alone.
+    """
+
+    def __init__(self, checks: list[Check], frames: list[DataFrame], literal: DataFrame | None = None,
+                 rules: dict[str, list[RowRule]] | None = None):
         self.checks = checks
-        self.failed = failed
+        self.frames = frames
         self.literal = literal
+        self.rules = rules or {}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -82,15 +87,21 @@ class QualityRules:
         d = self.usable("deliveries", "delivery_id", "delivery_status")
         return None if d is None else clean_deliveries(d)
 
-    def _empty(self) -> DataFrame:
-        return empty_failures(self.spark)
+    def _part(self, checks, frames, literal=None, rules=None) -> Part:
+        return Part(checks, [f for f in frames if f is not None], literal, rules)
 
-    def _part(self, checks, frames, literal=None) -> Part:
-        frames = [f for f in frames if f is not None]
-        return Part(checks, _union(frames) if frames else self._empty(), literal)
+    def failed(self, parts: list[Part]) -> DataFrame:
+        """Failures of all ``parts``; the row rules of a table share one scan."""
+        by_table: dict[str, list[RowRule]] = {}
+        for part in parts:
+            for table, rules in part.rules.items():
+                by_table.setdefault(table, []).extend(rules)
+        frames = [row_rule_failures(self.typed(t), C.PRIMARY_KEY[t], rules) for t, rules in by_table.items()]
+        frames += [f for part in parts for f in part.frames]
+        return _union(frames) if frames else empty_failures(self.spark)
 
     def findings(self, part: Part) -> DataFrame:
-        found = summarise(self.spark, part.failed, part.checks, self.max_samples)
+        found = summarise(self.spark, self.failed([part]), part.checks, self.max_samples)
         if part.literal is not None:
             found = found.unionByName(part.literal)
         return found
@@ -208,7 +219,7 @@ class QualityRules:
     # Integrity ----------------------------------------------------------------
 
     def primary_key(self) -> Part:
-        checks, frames = [], []
+        checks, frames, rules = [], [], {}
         for table in C.DATA_TABLES:
             key = C.PRIMARY_KEY[table]
             frame = self.usable(table, key)
@@ -222,13 +233,10 @@ class QualityRules:
                 Check(dup_id, "error", table, key, "duplicate_primary_key"),
             ]
             k = F.col(key)
-            frames.append(row_rule_failures(frame, key, [
-                RowRule(checks[-3], k.isNull()),
-                RowRule(checks[-2], k <= 0),
-            ]))
+            rules[table] = [RowRule(checks[-3], k.isNull()), RowRule(checks[-2], k <= 0)]
             repeated = frame.where(k.isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
             frames.append(failures(repeated, dup_id, key, F.col("n")))
-        return self._part(checks, frames)
+        return self._part(checks, frames, rules=rules)
 
     def primary_key_findings(self) -> DataFrame:
         """Findings with the duplicate severity raised to critical at 5% of rows."""
@@ -244,12 +252,12 @@ class QualityRules:
         ).select(*FINDING_COLUMNS)
 
     def required(self) -> Part:
-        checks, frames = [], []
+        checks, by_table = [], {}
         for table in C.DATA_TABLES:
             frame = self.typed(table)
             if frame is None:
                 continue
-            rules = []
+            rules = by_table[table] = []
             for column in C.required_columns(table):
                 if column not in frame.columns:
                     continue
@@ -261,8 +269,7 @@ class QualityRules:
                     failing = failing | is_blank(value)
                 rules.append(RowRule(check, failing))
                 checks.append(check)
-            frames.append(row_rule_failures(frame, C.PRIMARY_KEY[table], rules))
-        return self._part(checks, frames)
+        return self._part(checks, [], rules=by_table)
 
     def business_key(self) -> Part:
         checks, frames = [], []
@@ -305,8 +312,7 @@ class QualityRules:
             value = F.col(column)
             by_table.setdefault(table, []).append(
                 RowRule(check, value.isNotNull() & ~value.isin(*allowed)))
-        frames = [row_rule_failures(self.typed(t), C.PRIMARY_KEY[t], rules) for t, rules in by_table.items()]
-        return self._part(checks, frames)
+        return self._part(checks, [], rules=by_table)
 
     # Business rules -----------------------------------------------------------
 
@@ -348,8 +354,7 @@ class QualityRules:
             y = F.col("manufacture_year")
             by_table.setdefault("vehicles", []).append(
                 RowRule(check, (y < C.MIN_BUILD_YEAR) | (y > self.as_of_year)))
-        frames = [row_rule_failures(self.typed(t), C.PRIMARY_KEY[t], r) for t, r in by_table.items()]
-        return self._part(checks, frames)
+        return self._part(checks, [], rules=by_table)
 
     def ceiling(self) -> Part:
         checks, by_table = [], {}
@@ -363,8 +368,7 @@ class QualityRules:
             v = F.col(column)
             by_table.setdefault(table, []).append(
                 RowRule(check, v.isNotNull() & ~F.isnan(v.cast("double")) & (v > F.lit(upper))))
-        frames = [row_rule_failures(self.typed(t), C.PRIMARY_KEY[t], r) for t, r in by_table.items()]
-        return self._part(checks, frames)
+        return self._part(checks, [], rules=by_table)
 
     def status_matrix(self) -> Part:
         d = self.usable("deliveries", "delivery_id", "order_id", "delivery_status")
@@ -399,7 +403,7 @@ class QualityRules:
             RowRule(forbidden, ~F.coalesce(status == "delivered", F.lit(False))
                     & F.col("actual_delivery_at").isNotNull()),
         ]
-        return self._part([required, forbidden], [row_rule_failures(d, "delivery_id", rules)])
+        return self._part([required, forbidden], [], rules={"deliveries": rules})
 
     def required_child(self) -> Part:
         d = self.usable("deliveries", "delivery_id", "delivery_status")
@@ -414,7 +418,7 @@ class QualityRules:
         return self._part([check], [failures(bad, check.check_id, "delivery_id")])
 
     def chronology(self) -> Part:
-        checks, frames = [], []
+        checks, by_table = [], {}
         for table, left, right, strict in C.CHRONOLOGY:
             frame = self.usable(table, C.PRIMARY_KEY[table], left, right)
             if frame is None:
@@ -424,8 +428,8 @@ class QualityRules:
             checks.append(check)
             a, b = F.col(left), F.col(right)
             broken = (a >= b) if strict else (a > b)
-            frames.append(row_rule_failures(frame, C.PRIMARY_KEY[table], [RowRule(check, broken)]))
-        return self._part(checks, frames)
+            by_table.setdefault(table, []).append(RowRule(check, broken))
+        return self._part(checks, [], rules=by_table)
 
     def event_window(self, open_hours: int = C.OPEN_TRIP_HOURS) -> Part:
         e = self.usable("route_events", "event_id", "delivery_id", "event_at", "event_end_at")
@@ -566,11 +570,10 @@ class QualityRules:
         ]
 
     def report(self) -> DataFrame:
-        """All findings, summarised in one aggregation over the union of failures."""
+        """All findings. The failures are checkpointed, since counts and samples both read them."""
         parts = self.parts()
         checks = [c for p in parts for c in p.checks]
-        failed = _union([p.failed for p in parts])
-        found = summarise(self.spark, failed, checks, self.max_samples)
+        found = summarise(self.spark, self.failed(parts).checkpoint(), checks, self.max_samples)
         for p in parts:
             if p.literal is not None:
                 found = found.unionByName(p.literal)
@@ -647,8 +650,7 @@ def completeness(rules: QualityRules) -> DataFrame:
 
 def profile_columns(sources: Sources, approximate: bool = False) -> DataFrame:
     """Profiles of every present data table; the maintenance log as stored text."""
-    frames = [profile_table(sources[t], t, approximate) for t in C.DATA_TABLES if sources.has(t)]
-    return _union(frames).select(*PROFILE_COLUMNS)
+    return profile_tables({t: sources[t] for t in C.DATA_TABLES if sources.has(t)}, approximate)
 
 
 def profile_top_values(sources: Sources, top_n: int = 5) -> DataFrame:

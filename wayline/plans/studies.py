@@ -24,6 +24,7 @@ from wayline.operators.models import (
     Z95, Design, Fit, _matrix, _summed, coefficient_table, f_upper_tail, fit_glm, levels, normal_two_sided,
     prepare,
 )
+from wayline.operators.percentiles import percentiles
 
 ALPHA = 0.05
 COMMON_NUMERIC = ["distance_planned_1000km"]
@@ -224,7 +225,7 @@ def diagnostics(fit: Fit | None, events: int | None, check_condition: bool = Tru
 def trimmed(frame: DataFrame, design: Design, low: float = 0.01, high: float = 0.99) -> DataFrame:
     """Rows whose outcome lies within its interpolated low-high percentiles, bounds included."""
     rows = prepare(frame, design)
-    bounds = rows.agg(F.percentile(F.col(design.outcome), [low, high]).alias("_b"))
+    bounds = percentiles(rows, design.outcome, [low, high]).withColumnRenamed("percentiles", "_b")
     return rows.crossJoin(F.broadcast(bounds)).where(
         (F.col(design.outcome) >= F.col("_b")[0]) & (F.col(design.outcome) <= F.col("_b")[1])).drop("_b")
 

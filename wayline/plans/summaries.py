@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.columns import count_where, mean_flag, positive_part, ratio, sum_where
+from wayline.operators.percentiles import percentiles
 from wayline.plans.features import first_per_key, overload_flag
 from wayline.plans.marts import money_totals, typed_select
 
@@ -493,10 +494,8 @@ def profit_histogram(financial: DataFrame, bins: int = 35) -> DataFrame:
     every row is then a column expression and the counts a small aggregation.
     """
     values = financial.where(complete()).select(F.col("delivery_profit").cast("double").alias("v"))
-    bounds = values.agg(
-        F.percentile("v", [0.01, 0.99]).alias("_b"), F.count(F.lit(1)).alias("_n")
-    ).where("_n > 0").select(
-        F.col("_b")[0].alias("lo"), F.col("_b")[1].alias("hi"),
+    bounds = percentiles(values, "v", [0.01, 0.99]).select(
+        F.col("percentiles")[0].alias("lo"), F.col("percentiles")[1].alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     clipped = F.least(F.greatest(F.col("v"), F.col("lo")), F.col("hi"))
     raw_bin = F.floor((clipped - F.col("lo")) / F.col("w")).cast("int") + 1
