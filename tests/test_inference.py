@@ -132,3 +132,28 @@ def test_singular_design_gives_no_fit(spark):
 def test_f_tail_matches_known_values():
     assert f_upper_tail(3.0, 2, 10) == pytest.approx(0.0954, abs=1e-4)
     assert f_upper_tail(1.0, 5, 50) == pytest.approx(0.4267, abs=1e-3)
+
+
+def test_separated_outcomes_are_inconclusive(spark):
+    from wayline.plans.hypotheses import odds_ratios
+    mixed = spark.range(400).selectExpr("cast(id % 2 as double) x", "cast(id % 3 = 0 or id % 10 = 1 as double) y")
+    apart = mixed.selectExpr("x", "x as y")
+    for frame, conclusion in ((mixed, "estimated"), (apart, "inconclusive")):
+        rows = odds_ratios(spark, frame, Design("y", ["x"], [])).collect()
+        assert rows and {r.conclusion for r in rows} == {conclusion}
+
+
+def test_fixed_effects_agree_with_indicator_regression(spark):
+    from wayline.plans.studies import fixed_effects
+    rng = np.random.default_rng(5)
+    group, x = np.repeat(np.arange(1, 5), 100), rng.normal(size=400)
+    y = 3 * x + np.array([0.0, 5.0, 2.0, 9.0])[group - 1] + rng.normal(size=400)
+    kind = np.where(rng.random(400) < 0.5, "a", "b")
+    frame = spark.createDataFrame([(int(g), float(a), float(b), str(k)) for g, a, b, k in zip(group, x, y, kind)],
+                                  "g bigint, x double, y double, kind string")
+    design = np.column_stack([np.ones(400), *(group == g for g in (2, 3, 4)), x, kind == "b"]).astype(float)
+    dense = np.linalg.lstsq(design, y, rcond=None)[0]
+    rows = fixed_effects(spark, frame, "y", "g", ["x"], ["kind"], min_group_size=90).table().collect()
+    assert {r.group_id: r.effect for r in rows} == pytest.approx({2: dense[1], 3: dense[2], 4: dense[3]}, rel=1e-6)
+    assert rows[0].group_id == 4 and rows[0].joint_p_value < 1e-6
+    assert rows[0].adjusted_range == pytest.approx(dense[3], rel=1e-6)

@@ -390,8 +390,7 @@ def logit_robust(spark: SparkSession, folder: str) -> DataFrame:
     """Odds ratios of the loading-delay model (study H1) with HC3 intervals."""
     base, outcome, exposure, numeric, categorical = studies.binary_studies(
         _analysis(spark, folder).delivery_features)["H1"]
-    return hypotheses.coefficients(spark, base, Design(outcome, [exposure, *numeric], categorical), "binomial",
-                                   exponentiate=True)
+    return hypotheses.odds_ratios(spark, base, Design(outcome, [exposure, *numeric], categorical))
 
 
 def standardized_risk_difference(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,8 +445,8 @@ def negative_binomial(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """Adjusted profit effect of each customer with 90+ complete deliveries against the baseline customer."""
-    return _studies(spark, folder).fixed_effects().effects
+    """Adjusted profit effect of each customer with 90+ complete deliveries against the baseline customer, and their joint test."""
+    return _studies(spark, folder).fixed_effects().table()
 
 
 def model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,8 +155,10 @@ class Studies:
                              normal_two_sided(hb / hse) if hse > 0 else None, hours.n))
         return rows
 
-    def fixed_effects(self) -> S.FixedEffects:
+    def fixed_effects(self, trimmed: bool = False) -> S.FixedEffects:
         frame = S.complete(self.features)
+        if trimmed:
+            frame = S.within_percentiles(frame, "delivery_profit")
         return S.fixed_effects(self.spark, frame, "delivery_profit", "customer_id", S.COMMON_NUMERIC + S.EVENT_FLAGS,
                                S.COMMON_CATEGORICAL + ["priority", "cargo_type"])
 
@@ -169,11 +171,15 @@ class Studies:
         big = fe.effects.where((F.col("p_adjusted") < S.ALPHA) & (F.abs("effect") >= 5000)).limit(1).count() > 0
         effect = fe.adjusted_range is not None and fe.adjusted_range >= 5000 and big
         diag = fe.fit.converged and not fe.fit.warnings
+        trimmed = self.fixed_effects(trimmed=True)
         return [
             _row("H5", "fixed_effects", "joint_f", fe.joint_f, None, None, fe.joint_p, fe.fit.n, feasible,
                  diag, effect),
             _row("H5", "fixed_effects", "adjusted_effect_range", fe.adjusted_range, n=fe.groups),
             _row("H5", "crude", "mean_profit_range", fe.crude_range, n=fe.groups),
+            _row("H5", "sensitivity_trimmed", "joint_f", trimmed.joint_f, p=trimmed.joint_p,
+                 n=trimmed.fit.n if trimmed.fit else None),
+            _row("H5", "sensitivity_trimmed", "adjusted_effect_range", trimmed.adjusted_range, n=trimmed.groups),
         ]
 
     def overload(self) -> list[tuple]:
@@ -273,5 +279,19 @@ def model_diagnostics_table(spark: SparkSession, studies: Studies) -> DataFrame:
                                        "passed boolean")
 
 
+def odds_ratios(spark: SparkSession, frame: DataFrame, design: Design) -> DataFrame:
+    """Odds ratios of a logit model with a ``conclusion``, ``estimated`` or ``inconclusive``.
+
+    A model that separates the outcomes, or doesn't converge, is inconclusive. A singular design gives one such row
+    for the first numeric term, without numbers.
+    """
+    fit = fit_glm(frame, design, "binomial")
+    table = coefficient_table(spark, fit, exponentiate=True)
+    if fit is None:
+        table = spark.createDataFrame([(design.numeric[0], *[None] * 6)], table.schema)
+    sound = fit is not None and fit.converged and not fit.warnings
+    return table.withColumn("conclusion", F.lit("estimated" if sound else "inconclusive"))
+
+
 def coefficients(spark, frame: DataFrame, design: Design, family: str, exponentiate: bool = False) -> DataFrame:
     return coefficient_table(spark, fit_glm(frame, design, family), exponentiate)

@@ -223,11 +223,15 @@ def diagnostics(fit: Fit | None, events: int | None, check_condition: bool = Tru
 
 
 def trimmed(frame: DataFrame, design: Design, low: float = 0.01, high: float = 0.99) -> DataFrame:
-    """Rows whose outcome lies within its interpolated low-high percentiles, bounds included."""
-    rows = prepare(frame, design)
-    bounds = percentiles(rows, design.outcome, [low, high]).withColumnRenamed("percentiles", "_b")
+    """Complete rows of the design whose outcome lies within its interpolated low-high percentiles."""
+    return within_percentiles(prepare(frame, design), design.outcome, low, high)
+
+
+def within_percentiles(rows: DataFrame, value: str, low: float = 0.01, high: float = 0.99) -> DataFrame:
+    """Rows whose ``value`` lies within its interpolated low-high percentiles, bounds included."""
+    bounds = percentiles(rows, value, [low, high]).withColumnRenamed("percentiles", "_b")
     return rows.crossJoin(F.broadcast(bounds)).where(
-        (F.col(design.outcome) >= F.col("_b")[0]) & (F.col(design.outcome) <= F.col("_b")[1])).drop("_b")
+        (F.col(value) >= F.col("_b")[0]) & (F.col(value) <= F.col("_b")[1])).drop("_b")
 
 
 def h3_profit_design() -> Design:
@@ -255,6 +259,13 @@ class FixedEffects:
     adjusted_range: float | None
     extra: dict = field(default_factory=dict)
 
+    def table(self) -> DataFrame:
+        """Effects by size, largest first, each with the joint test and the ranges over all groups."""
+        whole = {"joint_f": self.joint_f, "joint_p_value": self.joint_p, "crude_range": self.crude_range,
+                 "adjusted_range": self.adjusted_range}
+        return self.effects.withColumns({name: F.lit(value).cast("double") for name, value in whole.items()}).orderBy(
+            F.abs("effect").desc_nulls_last(), "group_id")
+
 
 def fixed_effects(spark: SparkSession, frame: DataFrame, outcome: str, group: str, numeric: list[str],
                   categorical: list[str], min_group_size: int = H5_MIN_ROWS) -> FixedEffects:
@@ -337,7 +348,8 @@ def fixed_effects(spark: SparkSession, frame: DataFrame, outcome: str, group: st
         joint_p = f_upper_tail(joint_f, n_groups - 1, max(dof2, 1)) if joint_f is not None else None
         ranges = per_group.agg(
             (F.max("crude_mean") - F.min("crude_mean")).alias("crude")).first()
-        adj = effects.agg((F.max("effect") - F.min("effect")).alias("adj")).first()
+        # The baseline group has effect 0.
+        adj = effects.agg((F.greatest(F.max("effect"), F.lit(0.0)) - F.least(F.min("effect"), F.lit(0.0))).alias("adj")).first()
         tidy = effects.select(
             "group_id", "rows", "crude_mean", "effect", "std_error",
             (F.col("effect") - Z95 * F.col("std_error")).alias("ci_low"),
