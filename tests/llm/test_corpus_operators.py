@@ -106,3 +106,13 @@ def test_rules_come_first_and_distrust_flows_back_to_linking_hosts(spark):
         1: ("bad.net", "/a", "net/", "block"), 2: ("farm.io", "/", None, "block"), 3: ("good.org", "/fr/", "org/fr/", "allow"),
         4: ("fine.io", "/", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"),
         7: ("x.example.net", "/en/1", "example.net/en/", "allow")}
+
+
+def test_whole_link_farms_are_blocked_whatever_their_size(spark):
+    link = '<a href="http://{}/x">y</a>'.format
+    pages = [("http://bad.net/", "")] + [(f"http://farm{i}.io/", link("bad.net") + link(f"farm{(i + 1) % 100}.io")) for i in range(100)]
+    pages += [(f"http://outer{i}.io/", link(f"farm{i}.io")) for i in range(100)] + [(f"http://good{i}.org/fr/", "") for i in range(300)]
+    pages += [("http://fine.io/", link("good1.org"))]
+    rules = spark.createDataFrame(queries.URL_RULES, "rule string, verdict string")
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id string, html string").withColumn("url", F.col("page_id")), rules)
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {url for url, _ in pages[:201]}

@@ -1,8 +1,10 @@
 """Judging URLs by host rules and, where no rule speaks, by trust and distrust along links.
 
 Hosts that rules mostly allow are trusted seeds, hosts that they mostly block are distrusted seeds. Trust flows
-from a page's host to the hosts it links to, as in personalised PageRank; distrust flows backwards, from a blocked host
-to those that link to it. A host with more distrust than trust is blocked. All of it is joins and sums in Spark.
+from a page's host to the hosts it links to, as in personalised PageRank. Distrust flows backwards, from a blocked host
+to those that link to it: a host's distrust is the share of time that a surfer who starts there spends on distrusted
+seeds. So it depends on where the host's own links lead, not on how many others link to the same seed. A host with more
+distrust than trust is blocked. All of it is joins and sums in Spark.
 """
 
 from __future__ import annotations
@@ -85,20 +87,19 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def propagated(seeds: DataFrame, links: DataFrame, damping: float, least_flow: float, max_rounds: int) -> DataFrame:
     """All flow ``(kind, host, flow)`` that starts at the seeds, round by round.
 
-    In each round a host passes on ``damping`` times what it has just received, shared out by number of links. It ends when
-    less than ``least_flow`` of the seeds' flow is under way. Every round is checkpointed.
+    A surfer follows a host's links by their number, ``damping`` of the time. In each round trust goes from a host to the
+    next with the surfer, and a host takes over the distrust of the next as far as the surfer goes there. It ends when no
+    host receives ``least_flow`` of what a seed starts with. Every round is checkpointed.
     """
-    both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links")
-    both = both.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
-                                         F.col("source").alias("next"), "links"))
-    totals = both.groupBy("kind", "host").agg(F.sum("links").alias("total"))
-    edges = both.join(totals, ["kind", "host"]).select(
-        "kind", "host", "next", (damping * F.col("links") / F.col("total")).alias("part")).checkpoint()
+    totals = links.groupBy("source").agg(F.sum("links").alias("total"))
+    steps = links.join(totals, "source").withColumn("part", damping * F.col("links") / F.col("total"))
+    edges = steps.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "part").unionByName(
+        steps.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "part")).checkpoint()
     rounds = [seeds.checkpoint()]
-    under_way = start = rounds[0].agg(F.sum("flow")).first()[0] or 0.0
+    under_way = start = rounds[0].agg(F.max("flow")).first()[0] or 0.0
     while under_way > least_flow * start and len(rounds) <= max_rounds:
         passed = (rounds[-1].join(edges, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
                   .agg(F.sum(F.col("flow") * F.col("part")).alias("flow")).checkpoint())
-        under_way = passed.agg(F.sum("flow")).first()[0] or 0.0
+        under_way = passed.agg(F.max("flow")).first()[0] or 0.0
         rounds.append(passed)
     return reduce(DataFrame.unionByName, rounds)
