@@ -66,6 +66,20 @@ def test_items_are_found_anywhere_in_long_documents(spark):
         assert [h.item for h in row.hits] == ([row.doc_id] if row.doc_id < 50 else [])
 
 
+def test_items_are_found_between_any_punctuation_and_in_any_script(spark):
+    rng = np.random.default_rng(5)
+    filler = " ".join(f"w{i}" for i in rng.integers(0, 5000, 400))
+    items = ["What is the boiling point of water at sea level", "水的沸点在海平面上是多少度", "日本で一番高い山は何ですか", "น้ำเดือดที่อุณหภูมิเท่าไร",
+             "हिन्दी में पानी का क्वथनांक कितना है", "capital of France", "Göteborg"]
+    docs = [f"{filler} “{items[0]}”—{filler}", f"{filler}。我们想知道{items[1]}，请回答。{filler}", f"{filler}問題：{items[2]}…と聞いた。",
+            f"{filler}ถามว่า{items[3]}ครับ {filler}", f"«{items[4]}»\u00a0{filler}", f"{filler} the ‘Capital of\u00a0France’… {filler}",
+            f"{filler} (GÖTEBORG) {filler}", f"{filler} capital of old France, Göteborgs"]
+    found = contained_items(rows := spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    hits = {r.doc_id: [(h.item, h.containment) for h in r.hits] for r in rows.select("doc_id", found.alias("hits")).collect()}
+    assert hits == {i: [(i, 1.0)] if i < len(items) else [] for i in range(len(docs))}
+
+
 def test_shards_are_even_gapless_and_move_few_slots(spark, sf001, tmp_path):
     found = queries.document_shards(spark, sf001).toPandas()
     sizes = found.groupby("shard")["size"].sum()

@@ -4,11 +4,12 @@ A short item has almost no Jaccard similarity with a long document that contains
 partitioned by size, and for each size documents are cut into overlapping windows hardly longer than the item, one of
 which holds the item whole. Item and window then share so many shingles that at least one of ``HASHES`` minimum hashes is
 equal, but for one case in ten thousand at worst. Every candidate is verified by the exact share of the item's shingles that the
-document contains.
+document contains. Items with fewer words than a shingle are looked up whole.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,32 +26,72 @@ CHARS_OF_ITEMS_AT_ONCE = 50_000_000
 #: Characters of text taken at once.
 _CHARS_AT_ONCE = 2_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_OF_BYTE = np.random.default_rng(10).integers(1, 2**63, 256, dtype=np.uint64)
+#: Scripts written without blanks: Thai, Lao, Burmese, Khmer, kana, Bopomofo and Chinese characters.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF),
+             (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
+#: By code point: 0 between words, 1 in a word, 2 a word by itself.
+_KIND = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)], dtype=np.uint8)
+for _first, _last in _UNSPACED:
+    _KIND[_first:_last + 1] *= 2
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * _FACTOR
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and the number of words of each text.
 
-    A word is a run of ASCII letters, ASCII digits and characters beyond ASCII, in lower case. Its hash is the sum of a
-    random number per byte, times a power that depends on the byte's place.
+    A word is a run of letters, marks and digits of any script, in lower case; in scripts written without blanks
+    every character is one. Its hash is made of the sum of a number per character, times a power that depends on its place.
     """
-    encoded = [t.lower().encode("utf-8", "surrogatepass") if t else b"" for t in texts]
-    data = np.frombuffer(b" ".join(encoded) + b" ", dtype=np.uint8)
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if inside[0]:
-        edges = np.concatenate(([0], edges))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    ends = np.cumsum(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) + 1)
-    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
-    if not len(starts):
+    lower = [t.lower() if t else "" for t in texts]
+    data = np.frombuffer(" ".join([*lower, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    kind = _KIND[data]
+    begins = kind == 2
+    begins[:1] |= kind[:1] == 1
+    begins[1:] |= (kind[1:] == 1) & (kind[:-1] != 1)
+    ends = np.cumsum(np.fromiter(map(len, lower), dtype=np.int64, count=len(lower)) + 1)
+    counts = np.diff(np.searchsorted(np.flatnonzero(begins), ends), prepend=0)
+    inside = kind > 0
+    first = np.flatnonzero(begins[inside])
+    if not len(first):
         return np.zeros(0, dtype=np.uint64), counts
-    first = np.cumsum(lengths) - lengths
+    characters = _mixed((data[inside].astype(np.uint64) + np.uint64(1)) * _FACTOR)
+    lengths = np.diff(first, append=len(characters))
     powers = np.multiply.accumulate(np.full(int(lengths.max()), _FACTOR))
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    return np.add.reduceat(_OF_BYTE[data[inside]] * powers[place], first), counts
+    place = np.arange(len(characters)) - np.repeat(first, lengths)
+    return _mixed(np.add.reduceat(characters * powers[place], first)), counts
+
+
+def shingles(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words within a text, and where each text's begin."""
+    joined = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
+    for k in range(size):
+        joined = joined * _FACTOR + words[k:k + len(joined)]
+    ends = np.repeat(np.cumsum(counts), counts)[:len(joined)]
+    whole = np.arange(len(joined)) + size <= ends
+    return _mixed(joined[whole]), np.concatenate(([0], np.cumsum(np.maximum(counts - size + 1, 0))))
+
+
+class _Lookup:
+    """Items by the hash of a shingle."""
+
+    def __init__(self, entries: list[tuple[np.uint64, int]]):
+        entries.sort()
+        self.hashes = np.array([h for h, _ in entries], dtype=np.uint64)
+        self.items = [i for _, i in entries]
+
+    def found(self, joined: np.ndarray, begin: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of a text's number and an item whose shingle is among the text's."""
+        if not len(self.hashes):
+            return set()
+        low = np.searchsorted(self.hashes, joined)
+        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == joined)
+        high, text = np.searchsorted(self.hashes, joined[hit], "right"), np.searchsorted(begin, hit, "right") - 1
+        return {(t, i) for t, a, b in set(zip(text.tolist(), low[hit].tolist(), high.tolist())) for i in self.items[a:b]}
 
 
 class ItemSearch:
@@ -66,30 +107,14 @@ class ItemSearch:
     def __setstate__(self, state):
         self.__init__(*state)
 
-    def shingles(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all shingles of all texts, and where each text's begin; a wordless text has none.
-
-        A text with fewer words than a shingle has one, of all its words.
-        """
-        size = self.words
-        words, counts = word_hashes(texts)
-        padded = np.where(counts == 0, 0, np.maximum(counts, size))
-        begin = np.concatenate(([0], np.cumsum(padded)))
-        hashes = np.zeros(begin[-1] + size, dtype=np.uint64)
-        hashes[np.arange(len(words)) + np.repeat(begin[:-1] - (np.cumsum(counts) - counts), counts)] = words
-        joined = np.zeros(begin[-1], dtype=np.uint64)
-        for k in range(size):
-            joined = joined * _FACTOR + hashes[k:k + len(joined)]
-        joined ^= joined >> np.uint64(31)
-        joined *= _FACTOR
-        joined ^= joined >> np.uint64(29)
-        kept = np.maximum(padded - size + 1, 0)
-        ends = np.repeat(begin[1:] - np.where(padded > 0, size - 1, 0), padded)
-        return joined[np.arange(len(joined)) < ends], np.concatenate(([0], np.cumsum(kept)))
-
     def _prepare(self):
-        joined, begin = self.shingles(self.texts)
+        words, counts = word_hashes(self.texts)
+        joined, begin = shingles(words, counts, self.words)
         self.items = [np.unique(joined[a:b]) for a, b in zip(begin, begin[1:])]
+        self.short = {}
+        for size in sorted(set(counts[(counts > 0) & (counts < self.words)].tolist())):
+            runs, at = shingles(words, counts, size)
+            self.short[size] = _Lookup([(runs[at[i]], i) for i in np.flatnonzero(counts == size).tolist()])
         lengths = np.diff(begin)
         self.sizes = {}
         for bits in set(np.ceil(np.log2(np.maximum(lengths[lengths > 0], 2))).astype(int).tolist()):
@@ -105,20 +130,14 @@ class ItemSearch:
         """For each text the items it contains, as ``{"item": key, "containment": share}``, by key."""
         if self.sizes is None:
             self._prepare()
-        joined, begin = self.shingles(texts)
+        words, counts = word_hashes(texts)
         out: list[list[dict]] = [[] for _ in texts]
-        if not len(joined) or not self.sizes:
-            return out
-        candidates: set[tuple[int, int]] = set()
-        for turn, least in self._minima(joined, begin):
-            for bits, (text, ahead) in self._windows.items():
-                items, lowest, mask, present = self.sizes[bits]
-                wide = np.minimum(np.minimum(least[bits], least[bits][ahead[0]]), least[bits][ahead[1]])
-                for at in np.flatnonzero(present[turn][(wide >> np.uint64(20)) & mask]).tolist():
-                    low, high = np.searchsorted(lowest[turn], wide[at]), np.searchsorted(lowest[turn], wide[at], "right")
-                    candidates.update((int(text[at]), i) for i in items[turn][low:high].tolist())
+        for size, lookup in self.short.items():
+            for text, item in lookup.found(*shingles(words, counts, size)):
+                out[text].append({"item": self.keys[item], "containment": 1.0})
+        joined, begin = shingles(words, counts, self.words)
         of_text: dict[int, list[int]] = {}
-        for text, item in candidates:
+        for text, item in self._candidates(joined, begin):
             of_text.setdefault(text, []).append(item)
         for text, items in of_text.items():
             own = np.unique(joined[begin[text]:begin[text + 1]])
@@ -128,9 +147,24 @@ class ItemSearch:
                 share = float((own[at] == wanted).mean())
                 if share >= self.threshold:
                     out[text].append({"item": self.keys[item], "containment": share})
-            out[text].sort(key=lambda hit: (hit["item"], hit["containment"]))
+        for hits in out:
+            hits.sort(key=lambda hit: (hit["item"], hit["containment"]))
         return out
 
+    def _candidates(self, joined: np.ndarray, begin: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of a text's number and an item that may be in it."""
+        candidates: set[tuple[int, int]] = set()
+        if not len(joined) or not self.sizes:
+            return candidates
+        for turn, least in self._minima(joined, begin):
+            for bits, (text, ahead) in self._windows.items():
+                items, lowest, mask, present = self.sizes[bits]
+                wide = np.minimum(np.minimum(least[bits], least[bits][ahead[0]]), least[bits][ahead[1]])
+                for at in np.flatnonzero(present[turn][(wide >> np.uint64(20)) & mask]).tolist():
+                    low, high = np.searchsorted(lowest[turn], wide[at]), np.searchsorted(lowest[turn], wide[at], "right")
+                    candidates.update((int(text[at]), i) for i in items[turn][low:high].tolist())
+        return candidates
+
     def _minima(self, joined: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
         """For each hash function the minimum in every half window, for each size of items.
 
@@ -166,8 +200,8 @@ def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", item_
     """Column ``array<struct<item bigint, containment double>>``: the items that a text of ``docs`` contains.
 
     An item is contained if at least ``threshold`` of its distinct shingles of ``words`` words occur in the text. Items
-    with a null key, a null text or no words are never found; an item with fewer words than a shingle only in a text
-    of exactly these words. Null and wordless texts contain nothing.
+    with a null key, a null text or no words are never found; an item with fewer words than a shingle wherever its words
+    follow each other. Null and wordless texts contain nothing.
 
     Items are taken to the workers in blocks of about ``ITEMS_AT_ONCE``, so memory stays bounded for any number.
     """
