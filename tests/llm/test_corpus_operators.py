@@ -80,6 +80,16 @@ def test_items_are_found_between_any_punctuation_and_in_any_script(spark):
     assert hits == {i: [(i, 1.0)] if i < len(items) else [] for i in range(len(docs))}
 
 
+def test_repetitive_items_are_always_found(spark):
+    rng = np.random.default_rng(6)
+    items = [(i, " ".join([f"a{i}", f"b{i}", "c", "d", "e"][k % 5] for k in range(69))) for i in range(200)]
+    rows = [(i, " ".join(f"w{n}" for n in rng.integers(0, 5000, 300)) + f" {text} " + " ".join(f"w{n}" for n in rng.integers(0, 5000, 300)))
+            for i, text in items]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hits = docs.select("doc_id", contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).alias("hits")).collect()
+    assert [r.doc_id for r in hits if [h.item for h in r.hits] != [r.doc_id]] == []
+
+
 def test_shards_are_even_gapless_and_move_few_slots(spark, sf001, tmp_path):
     found = queries.document_shards(spark, sf001).toPandas()
     sizes = found.groupby("shard")["size"].sum()

@@ -3,7 +3,8 @@
 A short item has almost no Jaccard similarity with a long document that contains it. Items are therefore
 partitioned by size, and for each size documents are cut into overlapping windows hardly longer than the item, one of
 which holds the item whole. Item and window then share so many shingles that at least one of ``HASHES`` minimum hashes is
-equal, but for one case in ten thousand at worst. Every candidate is verified by the exact share of the item's shingles that the
+equal, but for one case in ten thousand at worst. That holds for items with enough distinct shingles for their length;
+repetitive ones are looked up by the shingles themselves, without such a risk. Every candidate is verified by the exact share of the item's shingles that the
 document contains. Items with fewer words than a shingle are looked up whole.
 """
 
@@ -116,9 +117,18 @@ class ItemSearch:
             runs, at = shingles(words, counts, size)
             self.short[size] = _Lookup([(runs[at[i]], i) for i in np.flatnonzero(counts == size).tolist()])
         lengths = np.diff(begin)
-        self.sizes = {}
-        for bits in set(np.ceil(np.log2(np.maximum(lengths[lengths > 0], 2))).astype(int).tolist()):
-            chosen = [i for i, n in enumerate(lengths) if n and max(1, int(n - 1).bit_length()) == bits]
+        self.sizes, chosen_by_size, repetitive = {}, {}, []
+        for i, n in enumerate(lengths.tolist()):
+            bits = max(1, (n - 1).bit_length())
+            distinct = self.items[i]
+            if len(distinct) >= 1 << bits - 1:
+                chosen_by_size.setdefault(bits, []).append(i)
+            else:
+                # A text that contains the item lacks at most so many of its shingles, so it has one of these.
+                lacking = int(len(distinct) * (1 - self.threshold) + 1e-9)
+                repetitive += [(h, i) for h in distinct[:lacking + 1]]
+        self.repetitive = _Lookup(repetitive)
+        for bits, chosen in chosen_by_size.items():
             lowest = np.array([[(self.items[i] * m).min() for i in chosen] for m in _MULTIPLIERS])
             order = np.argsort(lowest, axis=1)
             mask = np.uint64((1 << min(22, 11 + len(chosen).bit_length())) - 1)
@@ -153,7 +163,7 @@ class ItemSearch:
 
     def _candidates(self, joined: np.ndarray, begin: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a text's number and an item that may be in it."""
-        candidates: set[tuple[int, int]] = set()
+        candidates = self.repetitive.found(joined, begin)
         if not len(joined) or not self.sizes:
             return candidates
         for turn, least in self._minima(joined, begin):
