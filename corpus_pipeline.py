@@ -42,7 +42,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     items = queries.read(spark, sf_dir, "benchmark")
-    return docs.withColumn("_hits", decontamination.contained_items(docs, items)).where(F.size("_hits") == 0).select(*docs.columns)
+    return decontamination.with_contained_items(docs, items, "_hits").where(F.size("_hits") == 0).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

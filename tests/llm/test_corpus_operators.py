@@ -5,9 +5,9 @@ import collections
 import numpy as np
 from pyspark.sql import functions as F
 
-from wayline.llm import queries, sharding, simhash, url_filter
+from wayline.llm import decontamination, queries, sharding, simhash, url_filter
 from wayline.llm.components import connected_components
-from wayline.llm.decontamination import contained_items
+from wayline.llm.decontamination import with_contained_items
 from wayline.llm.warc_fixity import differing_records, merkle_tree, warc_records
 
 
@@ -61,8 +61,7 @@ def test_items_are_found_anywhere_in_long_documents(spark):
             for at in (0, 7, 500) for i, text in items[:6]]
     rows += [(50, " ".join(rng.choice(word, 3000))), (51, None), (52, ""), (53, items[4][1][: len(items[4][1]) // 2])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    hits = contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
-    for row in docs.select("doc_id", hits.alias("hits")).collect():
+    for row in with_contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect():
         assert [h.item for h in row.hits] == ([row.doc_id] if row.doc_id < 50 else [])
 
 
@@ -74,9 +73,9 @@ def test_items_are_found_between_any_punctuation_and_in_any_script(spark):
     docs = [f"{filler} “{items[0]}”—{filler}", f"{filler}。我们想知道{items[1]}，请回答。{filler}", f"{filler}問題：{items[2]}…と聞いた。",
             f"{filler}ถามว่า{items[3]}ครับ {filler}", f"«{items[4]}»\u00a0{filler}", f"{filler} the ‘Capital of\u00a0France’… {filler}",
             f"{filler} (GÖTEBORG) {filler}", f"{filler} capital of old France, Göteborgs"]
-    found = contained_items(rows := spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
-                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    hits = {r.doc_id: [(h.item, h.containment) for h in r.hits] for r in rows.select("doc_id", found.alias("hits")).collect()}
+    found = with_contained_items(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                 spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    hits = {r.doc_id: [(h.item, h.containment) for h in r.hits] for r in found.collect()}
     assert hits == {i: [(i, 1.0)] if i < len(items) else [] for i in range(len(docs))}
 
 
@@ -86,10 +85,25 @@ def test_repetitive_items_are_always_found(spark):
     rows = [(i, " ".join(f"w{n}" for n in rng.integers(0, 5000, 300)) + f" {text} " + " ".join(f"w{n}" for n in rng.integers(0, 5000, 300)))
             for i, text in items]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    hits = docs.select("doc_id", contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).alias("hits")).collect()
+    hits = with_contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert [r.doc_id for r in hits if [h.item for h in r.hits] != [r.doc_id]] == []
 
 
+def test_many_items_are_searched_for_block_by_block(spark, monkeypatch):
+    items = spark.createDataFrame([(i, f"one two three four five number{i}") for i in range(9)], "item_id long, text string")
+    texts = ["", None, "nothing", "so one two three four five number4 one two three four five number7", "one two three four five number1"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[3:])], "doc_id long, text string")
+    together = with_contained_items(docs, items, threshold=1.0)
+    made, search = [], decontamination.ItemSearch
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 3)
+    monkeypatch.setattr(decontamination, "ItemSearch", lambda keys, *rest: made.append(len(keys)) or search(keys, *rest))
+    blocks = with_contained_items(docs, items, threshold=1.0)
+    assert len(made) == 3 and sum(made) == 9
+    assert "ArrowEvalPython" not in blocks._jdf.queryExecution().toString()
+    assert sorted(blocks.collect()) == sorted(together.collect())
+    assert {r.doc_id: [h.item for h in r.hits] for r in blocks.collect()} == {0: [], 1: [], 2: [], 3: [4, 7], 4: [1], 5: [4, 7], 6: [1]}
+
+
 def test_shards_are_even_gapless_and_move_few_slots(spark, sf001, tmp_path):
     found = queries.document_shards(spark, sf001).toPandas()
     sizes = found.groupby("shard")["size"].sum()

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.workers import Shared, in_parts
+from wayline.session import run_folder
 
 HASHES = 32
-#: Items searched for together; more are searched for in several passes over each text.
+#: Items searched for together; more are searched for in several jobs.
 ITEMS_AT_ONCE = 20_000
 CHARS_OF_ITEMS_AT_ONCE = 50_000_000
 #: Characters of text taken at once.
@@ -205,24 +206,36 @@ class ItemSearch:
             yield turn, least
 
 
-def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text",
-                    item_key: str = "item_id", words: int = 5, threshold: float = 0.8) -> Column:
-    """Column ``array<struct<item bigint, containment double>>``: the items that a text of ``docs`` contains.
+def with_contained_items(docs: DataFrame, items: DataFrame, name: str = "hits", text: str = "text", item_text: str = "text",
+                         item_key: str = "item_id", words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with a column ``array<struct<item bigint, containment double>>``: the items that each text contains.
 
     An item is contained if at least ``threshold`` of its distinct shingles of ``words`` words occur in the text. Items
     with a null key, a null text or no words are never found; an item with fewer words than a shingle wherever its words
     follow each other. Null and wordless texts contain nothing.
 
-    Items are taken to the workers in blocks of about ``ITEMS_AT_ONCE``, so memory stays bounded for any number.
+    Items are taken to the workers in blocks of about ``ITEMS_AT_ONCE``. With several blocks each is searched for by a
+    job of its own, which writes what it finds before the next block is read. So neither the driver nor a worker holds
+    more than one block.
     """
     usable = items.select(F.col(item_key).cast("bigint").alias("key"), F.col(item_text).alias("text")).dropna()
     count, chars = usable.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     blocks = max(1, -(-count // ITEMS_AT_ONCE), -(-chars // CHARS_OF_ITEMS_AT_ONCE))
-    hits = []
-    for block in range(blocks):
+
+    def search(block: int) -> Column:
         some = usable.where(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).distinct().collect()
-        hits.append(_search_column(docs, ItemSearch([r.key for r in some], [r.text for r in some], words, threshold), text))
-    return F.concat(*hits) if len(hits) > 1 else hits[0]
+        return _search_column(docs, ItemSearch([r.key for r in some], [r.text for r in some], words, threshold), text)
+
+    if blocks == 1:
+        return docs.withColumn(name, search(0))
+    digest, folder = F.sha2(F.col(text).cast("binary"), 256), run_folder(docs.sparkSession, "contained_items")
+    for block in range(blocks):
+        found = docs.select(digest.alias("_digest"), search(block).alias("_hits")).where(F.size("_hits") > 0)
+        found.dropDuplicates(["_digest"]).write.mode("append").parquet(folder)
+    hits = docs.sparkSession.read.schema("_digest string, _hits array<struct<item: bigint, containment: double>>").parquet(folder)
+    hits = hits.groupBy("_digest").agg(F.array_sort(F.flatten(F.collect_list("_hits"))).alias("_hits"))
+    joined = docs.withColumn("_digest", digest).join(hits, "_digest", "left")
+    return joined.withColumn(name, F.coalesce("_hits", F.array())).drop("_digest", "_hits")
 
 
 def _search_column(docs: DataFrame, search: ItemSearch, text: str) -> Column:

@@ -102,7 +102,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains."""
     docs, items = read(spark, folder, "documents"), read(spark, folder, "benchmark")
-    hits = docs.select("doc_id", decontamination.contained_items(docs, items).alias("hits"))
+    hits = decontamination.with_contained_items(docs.select("doc_id", "text"), items)
     return hits.select("doc_id", F.explode("hits").alias("hit")).select(
         "doc_id", F.col("hit.item").alias("item_id"), F.col("hit.containment").alias("containment"))
 
