@@ -31,12 +31,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id one stays. Rows without an id can't be named in a group; they all stay.
+    A row is told from others by its id and its text, so different texts may share an id or have none. Rows without
+    an id come last in a group. Of rows that repeat both id and text one stays.
     """
-    groups = simhash.near_duplicates(docs)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null")).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+    rows = docs.withColumn("_row", row)
+    gone = simhash.near_duplicates(rows, key="_row").where("_row != component_id").select("_row").distinct()
+    return rows.join(gone, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import collections
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wayline.llm import decontamination, queries, sharding, simhash, url_filter
 from wayline.llm.components import connected_components
 from wayline.llm.decontamination import with_contained_items
@@ -53,6 +54,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_with_shared_or_missing_ids(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("one", "two", "three", "four"))
+    rows = [(1, one), (5, one), (5, two), (5, two), (7, three), (7, two), (None, one), (None, four), (None, four)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, one), (5, two), (7, three), (None, four)])
+
+
 def test_items_are_found_anywhere_in_long_documents(spark):
     rng = np.random.default_rng(4)
     word = [f"w{i}" for i in range(5000)]
