@@ -129,6 +129,18 @@ def test_shards_are_even_gapless_and_move_few_slots(spark, sf001, tmp_path):
     assert sharding.SlotMap.load(spark, f"{tmp_path}/map", 1) == before
 
 
+def test_shards_follow_the_saved_map(spark, sf001, tmp_path):
+    maps = f"{tmp_path}/maps"
+    uneven = sharding.SlotMap(tuple(7 - slot % 8 for slot in range(sharding.SLOTS)), 8)
+    uneven.save(spark, maps)
+    found = queries.document_shards(spark, sf001, maps).select("virtual_slot", "shard").distinct().collect()
+    saved = sharding.SlotMap.load(spark, maps)
+    assert saved.version == 2 and all(saved.shards[r.virtual_slot] == r.shard for r in found)
+    assert sum(a != b for a, b in zip(uneven.shards, saved.shards)) < sharding.SLOTS / 10
+    queries.document_shards(spark, sf001, f"{tmp_path}/new")
+    assert sharding.SlotMap.load(spark, f"{tmp_path}/new").count == 8
+
+
 def test_audit_finds_exactly_what_differs(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 700)) for i in range(120)] + [(None, None, None)],
                                   "page_id long, url string, html string")

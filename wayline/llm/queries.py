@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import (byte_bpe, decontamination, language_id, quality_rules, sharding, simhash, token_count, toxicity,
                          url_filter)
+from wayline.session import run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -87,13 +89,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """A shard from 0 to 7 and a place in it for every document; shards have nearly the same size in bytes."""
+def document_shards(spark: SparkSession, folder: str, maps: str | None = None) -> DataFrame:
+    """A shard from 0 to 7 and a place in it for every document; shards have nearly the same size in bytes.
+
+    The latest slot map in the folder ``maps`` is rebalanced and saved there as the next version, so that few documents
+    move between runs. An absent folder is begun; if none is named, the map goes to a new one under the shared folder.
+    """
     docs = read(spark, folder, "documents").select(
         "doc_id", sharding.text_size("text").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         sharding.slot_of("doc_id", "text").alias("virtual_slot")).checkpoint()
-    slots = sharding.SlotMap.first(8).rebalanced(sharding.slot_sizes(docs))
+    maps = maps or run_folder(spark, "slot_map")
+    try:
+        earlier = sharding.SlotMap.load(spark, maps)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        earlier = sharding.SlotMap.first(8)
+    earlier.rebalanced(sharding.slot_sizes(docs), 8).save(spark, maps)
+    slots = sharding.SlotMap.load(spark, maps)
     found = sharding.placed(docs, slots, order=("doc_id", "text_crc32", "size"))
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
