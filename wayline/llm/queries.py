@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import (byte_bpe, decontamination, language_id, quality_rules, sharding, simhash, token_count, toxicity,
-                         url_filter)
+from wayline.llm import (byte_bpe, decontamination, language_id, periodic_runs, quality_rules, sharding, simhash, token_count,
+                         toxicity, url_filter)
 from wayline.session import run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -125,3 +125,19 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge_urls(read(spark, folder, "pages"), rules)
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Runs of words of every document: their number, the one that repeats most often, and checksums of all runs and of the text without repetitions.
+
+    Of runs that repeat alike the first counts, then the one with the shorter phrase.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
