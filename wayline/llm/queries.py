@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import (byte_bpe, decontamination, language_id, periodic_runs, quality_rules, sharding, simhash, token_count,
-                         toxicity, url_filter)
+from wayline.llm import (byte_bpe, cross_polytope, decontamination, language_id, periodic_runs, quality_rules, sharding, simhash,
+                         token_count, toxicity, url_filter, whitening)
 from wayline.session import run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -141,3 +141,24 @@ def document_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
         F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and of unit variance.
+
+    ``deviation`` is null where it exceeds a long integer; ``exact_deviation`` has it there too.
+    """
+    rows = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows)
+    found = rows.select("vec_id", whitening.whitened(model, rows).alias("found")).where("found is not null").select("vec_id", "found.*").checkpoint()
+    error = whitening.identity_error(found, "whitened", len(model.variances))
+    explained = F.array(*[F.lit(share) for share in model.explained]).cast("array<double>")
+    each = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+                       F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", F.get(explained, "place").alias("explained"),
+                       F.lit(error).alias("identity_error"), F.col("deviation").alias("exact_deviation"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of near duplicates of every embedding."""
+    return cross_polytope.near_duplicate_vectors(read(spark, folder, "embeddings"))
