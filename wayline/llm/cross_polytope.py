@@ -159,7 +159,7 @@ def _links(distinct: DataFrame, hashing: CrossPolytopeHash, cosine: float, max_b
         cells = cells.join(crowded, "bucket", "left_anti").select(*dealt.columns).unionByName(dealt)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, bucket, part, across, node, copies, vectors in whole_families(batches):
+        for cell, bucket, part, across, node, copies, vectors in whole_families(batches, MAX_BUCKET):
             edges = np.flatnonzero(np.diff(cell, prepend=~cell[:1], append=~cell[-1:]))
             for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 if end - begin < 2:

@@ -135,14 +135,14 @@ def _dealt(rows: DataFrame, free: int) -> DataFrame:
         F.shiftrightunsigned("turned", 64 - fixed)))
 
 
-def whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Columns of sorted batches, cut only where the first column changes."""
+def whole_families(batches: Iterator[pa.RecordBatch], at_once: int = _ROWS_AT_ONCE) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns of sorted batches, cut only where the first column changes, ``at_once`` rows or more together."""
     held: list[list[np.ndarray]] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-        if sum(len(h[0]) for h in held) < _ROWS_AT_ONCE:
+        if sum(len(h[0]) for h in held) < at_once:
             continue
         columns = [np.concatenate(c) for c in zip(*held)]
         cut = int(np.searchsorted(columns[0], columns[0][-1]))
