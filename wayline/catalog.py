@@ -1,8 +1,8 @@
 """One function per published result, each taking ``(spark, folder)``.
 
-``folder`` holds one ``<table>.parquet`` dataset per source table. Every
-function returns a lazy DataFrame; nothing runs until the caller writes or
-collects it. These are the entry points a scheduler or notebook calls.
+``folder`` holds one ``<table>.parquet`` dataset per source table. Most functions only plan their result, which is worked out
+when the caller writes or collects it. Model fits, profiles, rankings of whole tables and all jobs that write run Spark jobs at once. These are the entry
+points a scheduler or notebook calls.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.operators.ranking import rank_with_min_sample as _rank
 from wayline.operators import inference
 from wayline.operators.models import Design, fit_glm, safe_exp
-from wayline.plans import audits, decisions, defects, hypotheses, jobs, quality, studies
+from wayline.plans import audits, decisions, defects, hypotheses, jobs, quality, quarantine, service_gaps, slices, studies
 from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import MART_NAMES, Analysis
@@ -63,6 +63,12 @@ def vehicle_month_features(spark: SparkSession, folder: str) -> DataFrame:
     return _analysis(spark, folder).vehicle_month_features
 
 
+def maintenance_gap_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and kilometres since the vehicle's last completed service at each departure."""
+    a = _analysis(spark, folder)
+    return service_gaps.maintenance_gap_features(a.delivery_performance, a.maintenance, a.table("vehicles"), a.table("export_batches"), a.zone)
+
+
 # Summaries and dashboards ---------------------------------------------------
 
 def baseline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +143,23 @@ def kpi_guardrails(spark: SparkSession, folder: str) -> DataFrame:
     return _analysis(spark, folder).kpi_guardrails
 
 
+def service_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time rate, delay and margin by driver, weekday, cargo type and region."""
+    a = _analysis(spark, folder)
+    return slices.service_slices(a.joined, a.table("routes"), a.zone)
+
+
+def trip_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per kilometre, cycle time and detours by route and vehicle type."""
+    a = _analysis(spark, folder)
+    return slices.trip_efficiency(a.joined, a.table("vehicles"))
+
+
+def loss_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes and customers by the money they lose, with cumulative shares."""
+    return slices.loss_concentration(_analysis(spark, folder).delivery_financial)
+
+
 # Rankings -----------------------------------------------------------------------
 
 def rank_with_min_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,6 +515,11 @@ def quality_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quality_run(spark, folder, run_folder(spark, "quality"))
 
 
+def quarantine_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split every table into a clean and a quarantined copy below ``out``, by default a new folder; return the evidence."""
+    return quarantine.quarantine_run(spark, folder, out or run_folder(spark, "quarantine"))
+
+
 def gated_build(spark: SparkSession, folder: str, root: str | None = None, fail_on: str = "error",
                 force: bool = False) -> DataFrame:
     """Build the warehouse below ``root``, by default a new one."""

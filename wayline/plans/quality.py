@@ -240,9 +240,9 @@ class QualityRules:
 
     def primary_key_findings(self) -> DataFrame:
         """Findings with the duplicate severity raised to critical at 5% of rows."""
-        return self._raise_duplicate_severity(self.findings(self.primary_key()))
+        return self.raise_duplicate_severity(self.findings(self.primary_key()))
 
-    def _raise_duplicate_severity(self, found: DataFrame, share: float = 0.05) -> DataFrame:
+    def raise_duplicate_severity(self, found: DataFrame, share: float = 0.05) -> DataFrame:
         rows = F.broadcast(self.table_rows())
         dup = F.col("check_id").startswith("integrity.pk_duplicate.")
         return found.join(rows, "table_name", "left").withColumn(
@@ -560,15 +560,19 @@ class QualityRules:
 
     # The whole rule set -----------------------------------------------------------
 
-    def parts(self) -> list[Part]:
+    def record_parts(self) -> list[Part]:
+        """Rules whose failures are rows of the table that they check."""
         return [
-            self.schema(), self.manifest(), self.primary_key(), self.required(), self.business_key(),
+            self.schema(), self.primary_key(), self.required(), self.business_key(),
             self.foreign_key(), self.category(), self.numeric_range(), self.ceiling(),
             self.status_matrix(), self.conditional_fields(), self.required_child(), self.chronology(),
             self.event_window(), self.monotonic(), self.capacity(), self.interval_conflict(),
-            self.prior_history(), self.follow_up(), self.resource_overlap_part(),
+            self.follow_up(), self.resource_overlap_part(),
         ]
 
+    def parts(self) -> list[Part]:
+        return [*self.record_parts(), self.manifest(), self.prior_history()]
+
     def report(self) -> DataFrame:
         """All findings. The failures are checkpointed, since counts and samples both read them."""
         parts = self.parts()
@@ -577,7 +581,7 @@ class QualityRules:
         for p in parts:
             if p.literal is not None:
                 found = found.unionByName(p.literal)
-        return ordered_report(self._raise_duplicate_severity(found))
+        return ordered_report(self.raise_duplicate_severity(found))
 
     def gate(self, fail_on: str = "error") -> DataFrame:
         return gate(self.report(), fail_on)
