@@ -174,3 +174,30 @@ def test_whole_link_farms_are_blocked_whatever_their_size(spark):
     rules = spark.createDataFrame(queries.URL_RULES, "rule string, verdict string")
     found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id string, html string").withColumn("url", F.col("page_id")), rules)
     assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {url for url, _ in pages[:201]}
+
+
+def test_a_stray_link_to_a_blocked_host_blocks_nobody(spark):
+    link = '<a class="x" href="http://{}/x">y</a>'.format
+    clean = "".join(link(f"other{i}.io") for i in range(9))
+    pages = [("http://bad.net/", ""), ("http://good.org/fr/", clean + link("mixed.io")), ("http://mixed.io/", clean + link("bad.net")),
+             ("http://images.io/", '<img src="http://bad.net/1.png"><script src="//bad.net/1.js"></script>'), ("http://half.io/", link("bad.net") + link("other1.io"))]
+    rules = spark.createDataFrame(queries.URL_RULES, "rule string, verdict string")
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id string, html string").withColumn("url", F.col("page_id")), rules)
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {"http://bad.net/", "http://half.io/"}
+    assert url_filter.judge_urls(found.select("page_id", F.col("page_id").alias("url"), F.lit("").alias("html")).limit(0), rules).count() == 0
+
+
+def test_flow_equals_a_dense_computation(spark):
+    rng = np.random.default_rng(9)
+    links = np.where(rng.random((12, 12)) < 0.25, rng.integers(1, 5, (12, 12)), 0) * (1 - np.eye(12, dtype=int))
+    walk = 0.85 * links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    kinds = {"trust": [0, 1], "distrust": [5, 7], "visits": range(12)}
+    frame = spark.createDataFrame([(str(i), str(j), int(links[i, j])) for i, j in zip(*np.nonzero(links))], "source string, target string, links long")
+    seeds = spark.createDataFrame([(kind, str(h), 1.0) for kind, hosts in kinds.items() for h in hosts], "kind string, host string, flow double")
+    found = {(r.kind, int(r.host)): r.flow for r in url_filter.propagated(seeds, frame, negligible=1e-7).groupBy("kind", "host").agg(F.sum("flow").alias("flow")).collect()}
+    back = walk.copy()
+    back[[5, 7]] = 0
+    for kind, hosts in kinds.items():
+        start = np.isin(np.arange(12), list(hosts)).astype(float)
+        expected = np.linalg.solve(np.eye(12) - (back if kind == "distrust" else walk.T), start)
+        assert np.allclose([found.get((kind, h), 0.0) for h in range(12)], expected, atol=1e-5)

@@ -89,6 +89,25 @@ def test_toxic_words_are_found_in_disguise_but_not_in_exceptions(spark, sf001):
     assert empty.weights == {}
 
 
+def test_rare_insults_are_learned_and_common_words_are_not(spark):
+    # Made-up insults: one in a third of the toxic texts, one in 20 of 3,000 and one in 3, which chance explains.
+    rng = np.random.default_rng(3)
+    words = [f"{a}{b}{c}" for a in "bdfgklmn" for b in ("ala", "ori", "une") for c in ("st", "rd", "ng", "mp")]
+    rows = []
+    for i in range(6000):
+        toxic = i % 2
+        text = list(rng.choice(words, 30))
+        insults = [w for w, often in (("grobling", i % 3 == 0), ("zwackel", 100 <= i < 140), ("quimp", 200 <= i < 206)) if toxic and often]
+        rows.append((i, " ".join(text[:15] + insults + text[15:]), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
+    assert {e for e in model.weights if "grobling".startswith(e)} and {e for e in model.weights if "zwackel".startswith(e)}
+    assert len(model.weights) == 2
+    new = spark.createDataFrame([(w, f"{' '.join(words[:20])} {w} {' '.join(words[20:30])}") for w in ("zwackel", "grobling", "bala", "quimp")], "w string, text string")
+    assert {r.w: r.s >= 0.5 for r in new.select("w", toxicity.toxicity(model, "text", new).alias("s")).collect()} == {
+        "zwackel": True, "grobling": True, "bala": False, "quimp": False}
+
+
 def test_statistics_equal_a_direct_count(spark):
     texts = [None, "", " ", "a b", "a b c", "a a a a", "a\n\na\n a", " \x0b x y z x y z", "<|>\x85 b", "x y z w\nx y z w\nx y z"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -31,6 +31,10 @@ LOOKALIKES = {
 }
 
 
+#: Letters by which longer words are told apart.
+LONGEST = 32
+
+
 class _Folding(dict):
     """Code point to folded character, worked out when first seen."""
 
@@ -87,14 +91,14 @@ def evidence(automaton: ahocorasick.Automaton, text: str | None) -> float:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                 documents_per_class: int = 4000, min_documents: int = 5, min_share: float = 0.01, min_odds: float = 3.0, prefix: tuple[int, int] = (3, 12),
-                 max_entries: int = 2000) -> ToxicityModel:
+                 documents_per_class: int = 4000, chance: float = 0.05, min_odds: float = 3.0) -> ToxicityModel:
     """Learn a lexicon from documents labelled 1 (toxic) or 0.
 
     About ``documents_per_class`` whole documents of each class are used, chosen by a hash of ``key``; a
-    smaller class is used in full. Null labels are left out. An entry must occur in ``min_documents`` toxic documents and in
-    ``min_share`` of them, and near copies of a text are counted once, so that what they share makes no entry. Among beginnings of words that are
-    much commoner in toxic documents, those are taken that explain most words not explained yet. Words that begin with an entry but occur mostly in harmless documents become exceptions.
+    smaller class is used in full. Null labels are left out, and near copies of a text are counted once, so that what they share makes no entry.
+    Beginnings of words (of at most 32 letters) are entries if their log odds of standing in a toxic document are ``min_odds`` higher, and if chance alone would give any beginning
+    such counts with a probability below ``chance``; how many documents hold them doesn't matter otherwise. Entries that explain most words not explained yet come first.
+    Words that begin with an entry but are as surely harmless become exceptions.
     Without documents of both classes the lexicon is empty and every text scores below 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic"))
@@ -108,14 +112,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key").select(
         "toxic", "text", _least_shingle(F.col("text")).alias("shingle"))
     sample = sample.where("text is not null").dropDuplicates(["toxic", "shingle"]).checkpoint()
-    shortest, longest = prefix
 
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for toxic, own in zip(batch.toxic, batch.text):
                 words = set(folded(own).split())
-                counts[int(toxic)].update({w[:n] for w in words for n in range(shortest, min(longest, len(w)) + 1)})
+                counts[int(toxic)].update({w[:n] for w in words for n in range(1, min(LONGEST, len(w)) + 1)})
         every = list(counts[0].keys() | counts[1].keys())
         yield pd.DataFrame({"entry": pd.Series(every, dtype=object), "toxic": pd.Series([counts[1][e] for e in every], dtype="int64"),
                             "clean": pd.Series([counts[0][e] for e in every], dtype="int64")})
@@ -123,12 +126,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
     total = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return ToxicityModel({})
-    least = max(min_documents, round(min_share * total[1]))
     odds = F.log((F.col("toxic") + 0.5) / total[1]) - F.log((F.col("clean") + 0.5) / total[0])
     counted = (sample.mapInPandas(beginnings, "entry string, toxic bigint, clean bigint").groupBy("entry")
-               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).withColumn("odds", odds)
-               .where((F.col("toxic") >= least) & (F.col("odds") > min_odds)))
-    best = counted.orderBy(F.desc(F.col("toxic") * F.col("odds")), "entry").limit(max_entries).collect()
+               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).withColumn("odds", odds).checkpoint())
+    share, certain = total[1] / (total[0] + total[1]), math.log(max(1, counted.count()) / chance)
+    # A quick test that every sure entry passes keeps rare beginnings off the driver.
+    likely = counted.where((F.col("odds") > min_odds) & (F.col("toxic") * -math.log(share) >= certain)).collect()
+    best = [r for r in likely if surprise(r.toxic, r.clean, share) >= certain]
     candidates = {r.entry: r.odds for r in best}
     if not candidates:
         return ToxicityModel({})
@@ -142,10 +146,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
             yield pd.DataFrame({"toxic": batch.toxic.astype("int32"), "words": pd.Series(words, dtype=object)})
 
     found = sample.mapInPandas(matches, "toxic int, words array<string>").where("size(words) > 0").collect()
-    chosen = _covering([r.words for r in found if r.toxic], candidates, least)
+    chosen = _covering([(r.toxic, r.words) for r in found], candidates, lambda toxic, clean: surprise(toxic, clean, share) >= certain)
     in_toxic, in_clean = (Counter(w for r in found if r.toxic == c for w in r.words) for c in (1, 0))
-    exceptions = tuple(sorted(w for w, n in in_clean.items() if n >= least and any(w.startswith(e) for e in chosen)
-                              and n / total[0] > 2 * in_toxic[w] / total[1]))
+    exceptions = tuple(sorted(w for w, n in in_clean.items() if surprise(n, in_toxic[w], 1 - share) >= math.log(len(in_clean) / chance)
+                              and any(w.startswith(e) for e in chosen)))
     model = ToxicityModel({e: candidates[e] for e in chosen}, exceptions)
     return _calibrated(model, sample)
 
@@ -156,25 +160,39 @@ def _least_shingle(text: Column) -> Column:
         w, *(F.get(words, i + k) for k in range(1, 5))))))
 
 
-def _covering(documents: list[list[str]], candidates: dict[str, float], least: int) -> list[str]:
+def surprise(toxic: int, clean: int, share: float) -> float:
+    """How unlikely it is that so many of the documents are toxic if ``share`` of all are: minus the logarithm of a bound on the chance."""
+    both = toxic + clean
+    if toxic <= share * both:
+        return 0.0
+    return toxic * math.log(toxic / (both * share)) + (clean * math.log(clean / (both * (1 - share))) if clean else 0.0)
+
+
+def _covering(documents: list[tuple[int, list[str]]], candidates: dict[str, float], sure: Callable[[int, int], bool]) -> list[str]:
     """Entries by how many words of toxic documents they explain that no entry before them does.
 
-    Of entries that explain the same words the longest is taken.
+    Of entries that explain the same words the longest is taken. What is left for an entry must still be ``sure`` by its toxic and clean documents.
     """
-    holders: dict[str, set[tuple[int, str]]] = {}
-    for number, words in enumerate(documents):
+    holders: dict[str, set[tuple[int, int, str]]] = {}
+    entries: dict[tuple[int, int, str], list[str]] = {}
+    for number, (toxic, words) in enumerate(documents):
         for word in words:
-            for end in range(1, len(word) + 1):
-                if word[:end] in candidates:
-                    holders.setdefault(word[:end], set()).add((number, word))
+            entries[toxic, number, word] = own = [word[:end] for end in range(1, len(word) + 1) if word[:end] in candidates]
+            for entry in own:
+                holders.setdefault(entry, set()).add((toxic, number, word))
+    weight = {entry: sum(toxic for toxic, _, _ in have) for entry, have in holders.items()}
     chosen = []
     while holders:
-        entry = max(holders, key=lambda e: (len(holders[e]) * candidates[e], len(e), e))
+        entry = max(holders, key=lambda e: (weight[e] * candidates[e], len(e), e))
         covered = holders.pop(entry)
-        if len({number for number, _ in covered}) < least:
-            break
+        if not sure(len({n for toxic, n, _ in covered if toxic}), len({n for toxic, n, _ in covered if not toxic})):
+            continue
         chosen.append(entry)
-        holders = {e: left for e, have in holders.items() if (left := have - covered)}
+        for held in covered:
+            for other in entries[held]:
+                if other in holders and held in holders[other]:
+                    holders[other].remove(held)
+                    weight[other] -= held[0]
     return chosen
 
 
