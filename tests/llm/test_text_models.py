@@ -44,8 +44,9 @@ def test_languages_of_held_out_documents_and_odd_texts(spark, sf001):
     for row in rows:
         lettered = any(c.isalpha() for c in row.text or "")
         assert (row.x.language != "und") == lettered and 0 <= row.x.score <= 1
-    with pytest.raises(ValueError):
-        language_id.fit_language_model(docs.limit(0), ["▁"])
+    for nothing in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string")), odd.where("text = ''").withColumn("lang", F.lit("de"))):
+        model = language_id.fit_language_model(nothing, ["▁"])
+        assert {tuple(r.x) for r in odd.select(language_id.language_of(model, "text", odd).alias("x")).collect()} == {("und", 0.0)}
 
 
 @pytest.mark.parametrize("byte_fallback", [True, False])

@@ -133,16 +133,15 @@ def fit_language_model(docs: DataFrame, pieces: list[str], text: str = "text", l
 
     About ``documents_per_language`` whole documents of each language are used, chosen by a
     hash of ``key``; a language with fewer is used in full. Only the word counts of that sample reach the
-    driver. Rows without a text or a language are left out. Raises ``ValueError`` if nothing is left.
+    driver. Rows without a text or a language are left out; if nothing with letters is left, the model knows no language. Repeated rows count each time.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
     share = F.lit(0.0)
     for name, size in sizes.items():
         share = F.when(F.col(language) == name, min(1.0, documents_per_language / size)).otherwise(share)
-    drawn = labelled.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000)) < share * 1_000_000)
+    chosen_by = F.coalesce(F.col(key).cast("string"), F.col(text))  # rows without a key are chosen by their text
+    drawn = labelled.where(F.pmod(F.xxhash64(chosen_by), F.lit(1_000_000)) < share * 1_000_000)
     words = (drawn.select(F.col(language).alias("language"),
                           F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
              .where("word != ''").groupBy("language", "word").count())
@@ -151,17 +150,17 @@ def fit_language_model(docs: DataFrame, pieces: list[str], text: str = "text", l
         for part in _WORD.findall(word):
             own = counts.setdefault(name, {})
             own[part] = own.get(part, 0) + count
-    if not counts:
-        raise ValueError("no labelled text with letters to learn languages from")
-    return LanguageModel.fit(pieces, counts)
+    return LanguageModel.fit(pieces, counts) if counts else LanguageModel(pieces, [], np.empty((0, len(pieces) + 1)))
 
 
 def language_of(model: LanguageModel, text: str | Column, docs: DataFrame) -> Column:
     """Column ``struct<language string, score double>`` of a text column of ``docs``.
 
     A null, empty or letterless text is ``und`` with score 0. Equal likelihoods go to the language that
-    comes first in the alphabet. Texts of any length are read whole.
+    comes first in the alphabet. Texts of any length are read whole. If the model knows no language, every text is ``und``.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     shared = Shared(docs.sparkSession, model)
 
     @F.pandas_udf("language string, score double")

@@ -61,13 +61,13 @@ def base_failed(statistics: str = "statistics") -> Column:
 
 
 def learn_rules(labelled: DataFrame, label: str = "quality", key: str = "doc_id", statistics: str = "statistics",
-                precision: float = 0.9, max_rules: int = 8, max_conditions: int = 3, bins: int = 64,
+                precision: float = 0.9, max_conditions: int = 3, bins: int = 64,
                 min_covered: int = 10) -> list[Rule]:
     """Rules that reject documents with ``label`` 0, learned from every labelled row.
 
     A rule is taken only if at least ``min_covered`` documents fit it and at least ``precision`` of them, on the pruning
     third of the labels as well as on all, are bad. Rows with a null label are left out; without bad or without good
-    documents there are no rules. ``bins`` candidate thresholds per feature come from approximate quantiles of
+    documents there are no rules. Learning ends when no further rule qualifies. ``bins`` candidate thresholds per feature come from approximate quantiles of
     each class, so that a rare class has thresholds too.
     """
     names = list(features(statistics))
@@ -80,14 +80,13 @@ def learn_rules(labelled: DataFrame, label: str = "quality", key: str = "doc_id"
         return []
     cuts = {n: sorted({v for q in quantiles for v in q[n]}) for n in names}
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         left = rows.where(~fits_any(rules))
         rule = _grown(left.where(~F.col("pruning")), cuts, max_conditions)
         rule = _pruned(left, rule, precision, min_covered)
         if not rule:
-            break
+            return rules
         rules.append(rule)
-    return rules
 
 
 def _grown(rows: DataFrame, cuts: dict[str, list[float]], max_conditions: int) -> Rule:
