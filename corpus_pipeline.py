@@ -10,22 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import byte_bpe, decontamination, language_id, quality_rules, queries, simhash
+from wayline.llm.text_statistics import text_statistics
 from wayline.session import run_folder
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have yet."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognisable language; texts without letters go."""
-    found = docs.withColumn("_found", language_id.language_of(queries.language_model(docs), "text", docs))
-    return found.where((F.col("_found.language") != language_id.UNDETERMINED) & (F.col("_found.score") >= 0.5)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("document"), language_id.language_of(queries.language_model(docs), "text", docs).alias("found"))
+    return found.where((F.col("found.language") != language_id.UNDETERMINED) & (F.col("found.score") >= 0.5)).select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the base checks and no learned rule rejects."""
+    """Keep documents that pass the base checks and no learned rule rejects.
+
+    The statistics are written once with the documents, since learning reads them for every rule.
+    """
+    folder = run_folder(spark, "text_statistics")
+    docs.select(F.struct("*").alias("document"), text_statistics("text").alias("statistics")).write.parquet(folder)
+    measured = spark.read.parquet(folder)
     labels = queries.read(spark, sf_dir, "labels").select("doc_id", "quality")
-    measured = quality_rules.with_statistics(docs, name="_statistics")
-    labelled = measured.select("doc_id", F.col("_statistics").alias("statistics")).join(labels, "doc_id")
-    rules = quality_rules.learn_rules(labelled)
-    return quality_rules.judged(measured, rules, "_statistics").where("kept").select(*docs.columns)
+    rules = quality_rules.learn_rules(measured.select("document.doc_id", "statistics").join(labels, "doc_id"))
+    return quality_rules.judged(measured, rules).where("kept").select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +49,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
-    rows = docs.withColumn("_row", row)
-    gone = simhash.near_duplicates(rows, key="_row").where("_row != component_id").select("_row").distinct()
-    return rows.join(gone, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    name = unused(docs, "row")
+    rows = docs.withColumn(name, row)
+    gone = simhash.near_duplicates(rows, key=name).where(F.col(name) != F.col("component_id")).select(name).distinct()
+    return rows.join(gone, name, "left_anti").dropDuplicates([name]).select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    items = queries.read(spark, sf_dir, "benchmark")
-    return decontamination.with_contained_items(docs, items, "_hits").where(F.size("_hits") == 0).select(*docs.columns)
+    items, hits = queries.read(spark, sf_dir, "benchmark"), unused(docs, "hits")
+    return decontamination.with_contained_items(docs, items, hits).where(F.size(hits) == 0).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
