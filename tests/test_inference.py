@@ -56,6 +56,32 @@ def test_benjamini_hochberg_vector(spark):
     assert got["e"] is None
 
 
+def test_adjusted_p_values_of_families_with_ties_equal_a_plain_loop(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, int(rng.integers(0, 3)), None if i % 11 == 0 else float(rng.integers(1, 40)) / 200) for i in range(400)]
+    frame = spark.createDataFrame(rows, "i int, f int, p double").repartition(9)
+    for family in (None, ["f"]):
+        found = {r.i: r.q for r in inference.benjamini_hochberg(frame, "p", family, "q").collect()}
+        for i, f, p in rows:
+            own = sorted(x for _, g, x in rows if x is not None and (family is None or g == f))
+            expected = None if p is None else min(min(1.0, x * len(own) / (k + 1)) for k, x in enumerate(own) if x >= p)
+            assert found[i] == (expected if expected is None else pytest.approx(expected))
+
+
+@pytest.mark.parametrize("n1, n0", [(30, 30), (30, 40_000)])
+def test_bootstrap_stays_near_the_normal_interval_at_any_size(spark, n1, n0):
+    rng = np.random.default_rng(n0)
+    y = np.concatenate((rng.normal(3, 2, n1), rng.normal(0, 9, n0)))
+    frame = spark.createDataFrame([(i, float(v), int(i < n1)) for i, v in enumerate(y)], "k long, y double, x int")
+    found = inference.bootstrap_mean_difference(frame, "y", "x", "k").first()
+    se = math.sqrt(y[:n1].var(ddof=1) / n1 + y[n1:].var(ddof=1) / n0)
+    assert found.n1 == n1 and found.mean_difference == pytest.approx(y[:n1].mean() - y[n1:].mean())
+    for end, side in ((found.ci_low, -1), (found.ci_high, 1)):
+        assert abs(end - found.mean_difference - side * 1.96 * se) <= 0.25 * se
+    alone = inference.bootstrap_mean_difference(frame.where("x = 1"), "y", "x", "k").first()
+    assert (alone.n0, alone.mean_difference, alone.ci_low) == (0, None, None)
+
+
 def test_bootstrap_is_seeded_and_near_the_normal_interval(spark):
     rng = np.random.default_rng(3)
     rows = [(i, float(rng.normal(10 if i % 3 == 0 else 0, 5)), int(i % 3 == 0)) for i in range(900)]

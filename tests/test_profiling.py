@@ -37,3 +37,16 @@ def test_profiles_have_exact_distinct_counts_and_quantiles(spark, sf0001):
     costs = frames["deliveries"].agg(F.percentile(F.col("fuel_cost").cast("double"), list(QUANTILES))).first()[0]
     row = found["deliveries", "fuel_cost"]
     assert [row.p01, row.p25, row.p50, row.p75, row.p99] == pytest.approx(costs, rel=1e-12)
+
+
+def test_sketched_profiles_count_few_values_exactly(spark):
+    columns = {f"c{n}": F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n)) for n in (1, 20, 40, 60, 80, 99, 2_000)}
+    frame = spark.range(30_000).withColumns({**columns, "t": F.lit("x"), "none": F.lit(None).cast("int")})
+    found = {r.column_name: r for r in profile_tables({"made_up": frame}, approximate=True).collect()}
+    exact = frame.agg(*(F.count_distinct(c).alias(c) for c in frame.columns)).first().asDict()
+    for name, count in exact.items():
+        assert found[name].distinct_count == count if count < 100 else abs(found[name].distinct_count - count) <= 0.05 * count
+    values = sorted(r.c2000 for r in frame.select("c2000").collect())
+    for share, value in zip(QUANTILES, (found["c2000"][p] for p in ("p01", "p25", "p50", "p75", "p99"))):
+        assert values[max(0, int((share - 0.01) * len(values)))] <= value <= values[min(len(values) - 1, int((share + 0.01) * len(values)))]
+    assert found["none"].distinct_count == 0 and found["t"].p50 is None

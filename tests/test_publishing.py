@@ -1,11 +1,15 @@
 """Loading, building and publishing on lasting folders, and what stops them."""
 
+import csv
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from wayline import catalog
 from wayline.plans import jobs
 from wayline.plans.marts import clean_deliveries
+from wayline.sources import sinks
 from wayline.sources.loading import LoadRejected, typed_tables
 from wayline.sources.tables import Sources
 
@@ -83,3 +87,38 @@ def test_a_load_that_differs_from_its_declaration_writes_nothing(spark, sf0001,
     assert all(r.matches for r in check)
     loaded = spark.read.parquet(str(tmp_path / "loaded" / "maintenance_log.parquet"))
     assert dict(loaded.dtypes)["maintenance_id"] == "bigint"
+
+
+def test_all_different_routes_of_the_current_version_are_published(spark, data_root, sound, tmp_path):
+    with pytest.raises(ValueError):
+        catalog.publish_tables(spark, sound, str(tmp_path / "none"), root=str(tmp_path / "warehouse"))
+    odd = Sources(spark, f"{data_root}/odd")
+    version = str(tmp_path / "warehouse" / "version")
+    jobs.write_version(spark, odd, version)
+    jobs.write_pointer(spark, str(tmp_path / "warehouse"), version)
+    rows = {r.table_name: r for r in catalog.publish_tables(spark, sound, str(tmp_path / "out"), root=str(tmp_path / "warehouse")).collect()}
+    assert rows["routes"].published_rows == odd["routes"].distinct().count() > odd["routes"].select("route_id").distinct().count()
+    assert rows["vehicles"].published_rows == odd["vehicles"].select("vehicle_id").distinct().count()
+
+
+def test_reconciliation_compares_all_nine_tables(spark, version):
+    source = jobs.version_tables(spark, version)
+    rows = {r.metric: r for r in jobs.reconcile_publication(source, source).collect()}
+    assert len(rows) == 2 * 9 + 4 + 4 and all(r.matches for r in rows.values())
+    statuses_ = {r.delivery_status: r["count"] for r in source["delivery_performance"].groupBy("delivery_status").count().collect()}
+    for status in ("delivered", "failed", "cancelled"):
+        assert rows[f"{status}_count.delivery_performance"].source_value == str(statuses_.get(status, 0))
+    fewer = {**source, "routes": source["routes"].limit(3)}
+    assert {r.metric for r in jobs.reconcile_publication(source, fewer).where("not matches").collect()} == {"row_count.routes", "distinct_keys.routes"}
+
+
+def test_other_tools_read_the_reports(spark, tmp_path):
+    rows = [("a", ["1", "2"]), ('say "x", y', []), ("two\nlines", ['"'])]
+    frame = spark.createDataFrame(rows, "name string, keys array<string>").coalesce(1)
+    paths = sinks.write_report(frame, str(tmp_path / "report"))
+    with open(next((tmp_path / "report" / "csv").glob("*.csv")), newline="") as file:
+        read = list(csv.reader(file))
+    assert read[0] == ["name", "keys"] and [(name, json.loads(keys)) for name, keys in read[1:]] == rows
+    again = sinks.read_csv_text(spark, paths["csv"], frame.columns).collect()
+    assert [(r.name, json.loads(r["keys"])) for r in again] == rows
+    assert sorted(map(tuple, spark.read.schema(frame.schema).json(paths["json"]).collect())) == sorted(rows)

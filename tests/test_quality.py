@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from compare import compare
+from pyspark.sql import functions as F
 
 from wayline import catalog
 from wayline.plans.quality import QualityRules, blocked_intervals, overlapping_pairs
@@ -95,6 +96,16 @@ def test_overlapping_pairs_counts_each_pair_once_across_days(spark):
     assert sorted(r.maintenance_id for r in pairs.collect()) == [1, 2]
 
 
+def test_long_intervals_keep_all_their_pairs_in_few_rows(spark):
+    t = dt.datetime
+    spans = [(1, t(2024, 1, 5), t(9999, 12, 31)), (2, t(2024, 1, 5), t(2024, 1, 6)), (3, t(1969, 12, 30), t(1970, 1, 2)), (4, t(2024, 3, 1), t(2024, 6, 1)),
+             (5, t(2024, 1, 1), t(2024, 2, 1)), (6, t(2024, 1, 1), t(2024, 2, 2)), (7, t(2024, 1, 5), t(2024, 1, 5))]
+    left = spark.createDataFrame([(i, 7, a, b) for i, a, b in spans], "i long, v long, a timestamp_ntz, b timestamp_ntz")
+    right = left.select("v", F.col("i").alias("j"), F.col("a").alias("c"), F.col("b").alias("d"))
+    found = sorted((r.i, r._r_j) for r in overlapping_pairs(left, "a", "b", right, "c", "d", "v").collect())
+    assert found == sorted((i, j) for i, a, b in spans for j, c, d in spans if c < b and d > a)
+
+
 def test_blocked_intervals_names_first_latest_blocker(spark):
     t = dt.datetime
     trips = spark.createDataFrame(

@@ -538,19 +538,27 @@ def recommendations_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.recommendations_run(spark, folder, run_folder(spark, "recommendations"))
 
 
-def publish_tables(spark: SparkSession, folder: str, target: str | None = None, mode: str = "create") -> DataFrame:
-    """Write a version of the tables from ``folder`` and publish it below ``target``, by default a new one."""
-    version = run_folder(spark, "versions")
-    jobs.write_version(spark, Sources(spark, folder), version)
+def publish_tables(spark: SparkSession, folder: str, target: str | None = None, mode: str = "create", root: str | None = None) -> DataFrame:
+    """Publish the current version of the warehouse below ``root`` to ``target``, by default a new folder.
+
+    Without ``root`` there is no audited version. The tables are then built from ``folder`` for this publication alone, faulty
+    records included, which shows what would be published.
+    """
+    if root is None:
+        version = run_folder(spark, "versions")
+        jobs.write_version(spark, Sources(spark, folder), version)
+    else:
+        version = jobs.read_pointer(spark, root)
+        if version is None:
+            raise ValueError(f"no version has been built below {root}")
     return jobs.publish_tables(spark, version, target or run_folder(spark, "published"), mode)
 
 
 def reconcile_publication(spark: SparkSession, folder: str) -> DataFrame:
-    """The marts of a written version against their copy, typed for publishing."""
+    """The nine tables of a version written from ``folder`` against their copy, typed for publishing."""
     version = run_folder(spark, "versions")
     jobs.write_version(spark, Sources(spark, folder), version)
-    tables = jobs.version_tables(spark, version)
-    source = {name: tables[name] for name in MART_NAMES}
+    source = jobs.version_tables(spark, version)
     return jobs.reconcile_publication(source, {name: jobs.publish_ready(frame) for name, frame in source.items()})
 
 

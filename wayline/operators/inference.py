@@ -5,7 +5,7 @@ segment column is given) and finishes with column arithmetic, so the rows
 never leave the executors. The exact Fisher p-value needs log-factorials,
 which Spark SQL lacks; it is a pandas UDF over the four cell counts of each
 segment (one call per segment, not per row). The bootstrap draws Poisson(1)
-weights from a hash of (seed, row key, replicate), so the same arguments give
+weights from a hash of (seed, group of rows, replicate), so the same arguments give
 the same interval however the rows are partitioned.
 """
 
@@ -14,12 +14,13 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from wayline.operators.models import Z95
+from wayline.operators.running import running
 
 
 def _group(by: list[str] | None) -> tuple[list[Column], Column]:
@@ -140,37 +141,39 @@ def _poisson_weight(u: Column) -> Column:
     return w
 
 
+#: Groups of rows that are resampled instead of single rows, per arm. The interval's width errs by about 1 / sqrt(2 * groups), or 1.6%.
+BOOTSTRAP_GROUPS = 2_048
+
+
 def bootstrap_mean_difference(frame: DataFrame, outcome: str, exposure: str, key: str,
                               seed: int = 42, iterations: int = 500) -> DataFrame:
     """Poisson-bootstrap 95% interval of mean(exposed) - mean(unexposed).
 
-    Every row gets a Poisson(1) weight per replicate from a hash of (seed, key,
-    replicate). The replicate sums are a grouped aggregation combined
-    map-side, so only iterations x 2 partial sums per task are shuffled.
+    Rows are summed once, in groups chosen by a hash of ``key``, so small tables are resampled row by row and large ones
+    cost no more than one aggregation. Each group gets a Poisson(1) weight per replicate from a hash of the seed. Replicates come in
+    opposite pairs (a high draw in one is a low one in the other), which centres the interval.
     """
     # Exact decimal sums make the result independent of summation order, hence of partitioning.
     rows = frame.where(F.col(outcome).isNotNull() & F.col(exposure).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(outcome).cast("decimal(28,8)").alias("_y"),
-        F.col(exposure).cast("int").alias("_x"))
-    exact = rows.agg(
-        F.count(F.when(F.col("_x") == 1, 1)).cast("bigint").alias("n1"),
-        F.count(F.when(F.col("_x") == 0, 1)).cast("bigint").alias("n0"),
-        (F.avg(F.when(F.col("_x") == 1, F.col("_y"))).cast("double")
-         - F.avg(F.when(F.col("_x") == 0, F.col("_y"))).cast("double")).alias("mean_difference"),
-    )
-    draws = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("_b"))
-    bits = F.xxhash64(F.lit(seed), F.col("_k"), F.col("_b"))
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BOOTSTRAP_GROUPS)).alias("_g"),
+        F.col(outcome).cast("decimal(28,8)").alias("_y"), F.col(exposure).cast("int").alias("_x"))
+    # At most two rows per group, so that both uses below are cheap.
+    groups = rows.groupBy("_x", "_g").agg(F.count("*").alias("_n"), F.sum("_y").alias("_s")).checkpoint()
+
+    def mean(arm: int, weight: Column) -> Column:
+        inside = F.col("_x") == arm
+        return F.try_divide(F.sum(F.when(inside, F.col("_s") * weight)).cast("double"), F.sum(F.when(inside, F.col("_n") * weight)))
+
+    one = F.lit(1)
+    exact = groups.agg(
+        F.coalesce(F.sum(F.when(F.col("_x") == 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("n1"),
+        F.coalesce(F.sum(F.when(F.col("_x") == 0, F.col("_n"))), F.lit(0)).cast("bigint").alias("n0"),
+        (mean(1, one) - mean(0, one)).alias("mean_difference"))
+    draws = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("_b"))
+    bits = F.xxhash64(F.lit(seed), F.col("_x"), F.col("_g"), F.floor(F.col("_b") / 2))
     u = (F.pmod(bits, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-    weighted = draws.select("_b", "_x", "_y", _poisson_weight(u).alias("_w"))
-    sums = weighted.groupBy("_b").agg(
-        F.sum(F.when(F.col("_x") == 1, F.col("_w"))).alias("w1"),
-        F.sum(F.when(F.col("_x") == 1, F.col("_w") * F.col("_y"))).alias("s1"),
-        F.sum(F.when(F.col("_x") == 0, F.col("_w"))).alias("w0"),
-        F.sum(F.when(F.col("_x") == 0, F.col("_w") * F.col("_y"))).alias("s0"),
-    )
-    diffs = sums.select(F.when((F.col("w1") > 0) & (F.col("w0") > 0),
-                               F.col("s1").cast("double") / F.col("w1")
-                               - F.col("s0").cast("double") / F.col("w0")).alias("_d"))
+    weighted = draws.withColumn("_w", _poisson_weight(F.when(F.col("_b") % 2 == 0, u).otherwise(1 - u)))
+    diffs = weighted.groupBy("_b").agg((mean(1, F.col("_w")) - mean(0, F.col("_w"))).alias("_d"))
     interval = diffs.agg(F.percentile("_d", [0.025, 0.975]).alias("_q"))
     enough = (F.col("n1") >= 2) & (F.col("n0") >= 2)
     return exact.crossJoin(interval).select(
@@ -184,17 +187,10 @@ def benjamini_hochberg(tests: DataFrame, p_column: str = "p_value", family: list
                        out: str = "p_adjusted") -> DataFrame:
     """min(1, p * m / rank), made monotone from the largest p down; NULL p stays NULL.
 
-    ``m`` counts the non-NULL p-values of each family.
+    ``m`` counts the non-NULL p-values of each family. Ranks and minima run over the sorted tests task by task, so a family can be of any size.
     """
-    part = [F.col(c) for c in (family or [])]
-    valid = F.col(p_column).isNotNull()
-    order = Window.partitionBy(*part).orderBy(F.col(p_column).asc_nulls_last())
-    whole = Window.partitionBy(*part)
-    ranked = tests.withColumn("_rank", F.row_number().over(order)).withColumn(
-        "_m", F.count(F.when(valid, 1)).over(whole))
-    raw = F.least(F.lit(1.0), F.col(p_column) * F.col("_m") / F.col("_rank"))
-    from_top = Window.partitionBy(*part).orderBy(F.col("_rank").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    adjusted = ranked.withColumn("_raw", F.when(valid, raw)).withColumn(
-        out, F.when(valid, F.min("_raw").over(from_top)))
-    return adjusted.drop("_rank", "_m", "_raw")
+    p, family = F.col(p_column), family or []
+    placed = running(tests, family, [p.desc_nulls_last()], {"_above": F.when(p.isNotNull(), 1).otherwise(0)})
+    raw = F.when(p.isNotNull(), F.least(F.lit(1.0), p * F.col("_above_all") / (F.col("_above_all") - F.col("_above") + 1)))
+    adjusted = running(placed, family, [p.desc_nulls_last(), F.asc("_above")], {"_least": raw}, "min", again=True)
+    return adjusted.withColumn(out, F.when(p.isNotNull(), F.col("_least"))).select(*tests.columns, out)

@@ -4,7 +4,7 @@ Counts and ranges are one aggregation per table, turned into one row per column
 ``inline``. Exact distinct counts and quantiles come from the number of rows of each (column, value), counted and
 sorted over all tasks. Frequent values unpivot the table into (column, value) pairs,
 count them with a map-side combined ``groupBy`` and keep the top values per
-column with a ``row_number`` filter that Spark applies before the shuffle.
+column with a ``row_number`` filter that Spark applies before the shuffle. Approximate profiles keep a sketch per column instead.
 """
 
 from __future__ import annotations
@@ -41,63 +41,73 @@ def _orderable(data_type) -> bool:
                                   BooleanType))
 
 
-def profile_table(frame: DataFrame, table: str, approximate: bool = False,
-                  accuracy: int = 1_000, rsd: float = 0.01) -> DataFrame:
-    """One profile row per column of ``frame``, from a single aggregation.
-
-    Distinct counts and quantiles are sketched if ``approximate``, else left NULL.
-    """
+def profile_table(frame: DataFrame, table: str) -> DataFrame:
+    """Type, counts and range of each column of ``frame``, from a single aggregation."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
     for i, field in enumerate(frame.schema.fields):
         c, t = F.col(field.name), field.dataType
         aggs.append(F.count(c).alias(f"_n{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
         if _orderable(t):
             aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
             lo, hi = as_text(F.col(f"_lo{i}"), t), as_text(F.col(f"_hi{i}"), t)
         else:
             lo = hi = F.lit(None).cast("string")
-        numeric = approximate and isinstance(t, NumericType)
-        if numeric:
-            aggs.append(F.percentile_approx(c.cast("double"), list(QUANTILES), accuracy).alias(f"_q{i}"))
-        quantile = [
-            (F.col(f"_q{i}")[k] if numeric else F.lit(None).cast("double")).alias(f"p{int(p * 100):02d}")
-            for k, p in enumerate(QUANTILES)
-        ]
         entries.append(F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(t.simpleString()).alias("data_type"),
             F.col("_rows").cast("bigint").alias("row_count"),
-            (F.col(f"_d{i}") if approximate else F.lit(None)).cast("bigint").alias("distinct_count"),
             (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("null_count"),
             F.when(F.col("_rows") > 0, (F.col("_rows") - F.col(f"_n{i}")) / F.col("_rows")).alias("null_share"),
-            lo.alias("min_value"), hi.alias("max_value"), *quantile,
+            lo.alias("min_value"), hi.alias("max_value"),
         ))
     wide = frame.agg(*aggs)
     return wide.select(F.inline(F.array(*entries))).select(F.lit(table).alias("table_name"), "*")
 
 
-def profile_tables(frames: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
-    """Profiles of all columns of the named tables."""
-    profiles = reduce(DataFrame.unionByName, [profile_table(f, name, approximate) for name, f in frames.items()])
-    if approximate:
-        return profiles.select(*PROFILE_COLUMNS)
-    key = ["table_name", "column_name"]
-    values = reduce(DataFrame.unionByName, [frame.select(F.inline(F.array(*[
+def column_values(frames: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, column_name, value, number)`` of every filled cell; ``number`` for numeric columns only."""
+    return reduce(DataFrame.unionByName, [frame.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                  as_text(f.name, f.dataType).alias("value"),
                  (F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None)).cast("double").alias("number"))
-        for f in frame.schema.fields]))) for name, frame in frames.items()])
-    counts = sorted_counts(values.where("value is not null").groupBy(*key, "value", "number").agg(
-        F.count(F.lit(1)).alias("n")), key, ["number", "value"])
-    distinct = counts.groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct"))
-    quantiles = percentiles_of(counts, key, "number", list(QUANTILES))
+        for f in frame.schema.fields]))) for name, frame in frames.items()]).where("value is not null")
+
+
+def profile_tables(frames: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
+    """Profiles of all columns of the named tables.
+
+    If ``approximate``, distinct counts from 100 up and quantiles come from sketches of fixed size, one for each column.
+    """
+    key = ["table_name", "column_name"]
+    found = (_sketched if approximate else _counted)(frames, key)
+    profiles = reduce(DataFrame.unionByName, [profile_table(f, name) for name, f in frames.items()])
     names = PROFILE_COLUMNS[-len(QUANTILES):]
-    return profiles.join(distinct, key, "left").join(quantiles, key, "left").withColumns({
+    return profiles.join(found, key, "left").withColumns({
         "distinct_count": F.coalesce("_distinct", F.lit(0).cast("bigint")),
-        **{name: F.col("percentiles")[i] for i, name in enumerate(names)}}).select(*PROFILE_COLUMNS)
+        **{name: F.get("percentiles", F.lit(i)) for i, name in enumerate(names)}}).select(*PROFILE_COLUMNS)
+
+
+def _counted(frames: dict[str, DataFrame], key: list[str]) -> DataFrame:
+    counts = sorted_counts(column_values(frames).groupBy(*key, "value", "number").agg(
+        F.count(F.lit(1)).alias("n")), key, ["number", "value"])
+    distinct = counts.groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct"))
+    return distinct.join(percentiles_of(counts, key, "number", list(QUANTILES)), key, "left")
+
+
+def _sketched(frames: dict[str, DataFrame], key: list[str], few: int = 100, accuracy: int = 1_000, error: float = 0.01) -> DataFrame:
+    """Sketches of each column, and a second pass over the columns with about ``few`` values or less, which counts those exactly."""
+    sketches = column_values(frames).groupBy(*key).agg(
+        F.approx_count_distinct("value", error).alias("_about"), F.percentile_approx("number", list(QUANTILES), accuracy).alias("percentiles")).checkpoint()
+    # One row per column of the named tables.
+    small: dict[str, list[str]] = {}
+    for row in sketches.where(F.col("_about") < few * (1 + 10 * error)).select(*key).collect():
+        small.setdefault(row.table_name, []).append(row.column_name)
+    if not small:
+        return sketches.withColumnRenamed("_about", "_distinct")
+    exact = column_values({name: frames[name].select(*columns) for name, columns in small.items()}).distinct().groupBy(*key).agg(
+        F.count("*").alias("_exact"))
+    return sketches.join(exact, key, "left").withColumn("_distinct", F.coalesce("_exact", "_about")).drop("_exact", "_about")
 
 
 def top_values(frame: DataFrame, table: str, top_n: int = 5) -> DataFrame:

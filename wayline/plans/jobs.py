@@ -23,6 +23,7 @@ from wayline.operators.findings import SEVERITIES
 from wayline.plans import audits, decisions, hypotheses, quality
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import MART_NAMES, SUMMARY_NAMES, Analysis, Warehouse
+from wayline.session import run_folder
 from wayline.sources import loading, sinks
 from wayline.sources.tables import Sources
 
@@ -156,19 +157,22 @@ LOAD_MANIFEST = "load_manifest"
 def write_version(spark: SparkSession, sources: Sources, version: str) -> dict[str, int]:
     """Write the dimensions, the five marts and the load manifest below ``version``; return their row counts.
 
-    All marts come from one checkpoint of the joined deliveries. Of dimension rows that repeat their
-    first column one is kept.
+    All marts come from one checkpoint of the joined deliveries. Of customers and vehicles that repeat their id one is kept. Of routes only
+    exact repeats go, since different rows of one route can both hold.
     """
     built = SnapshotAnalysis(spark, sources)
-    tables = {t: sources[t].dropDuplicates([sources[t].columns[0]]) for t in PUBLISHED_DIMENSIONS}
+    tables = {t: sources[t].dropDuplicates(None if t == "routes" else sources[t].columns[:1]) for t in PUBLISHED_DIMENSIONS}
     tables |= {m: built.mart(m) for m in MART_NAMES}
     tables[LOAD_MANIFEST] = loading.load_manifest(sources)
     return {name: _write_counted(frame, f"{version}/{name}", name) for name, frame in tables.items()}
 
 
 def gated_build(spark: SparkSession, folder: str, root: str, fail_on: str = "error",
-                force: bool = False) -> DataFrame:
-    """Quality gate, tables written to a new version below ``root``, audits, then an atomic promote."""
+                force: bool = False, reports: str | None = None) -> DataFrame:
+    """Quality gate, tables written to a new version below ``root``, audits, then an atomic promote.
+
+    The quality reports go to ``reports``, by default a new run folder, so that a blocked build leaves ``root`` untouched.
+    """
     root = root.rstrip("/")
     run = uuid.uuid4().hex
 
@@ -176,7 +180,7 @@ def gated_build(spark: SparkSession, folder: str, root: str, fail_on: str = "err
         return spark.createDataFrame([(m, status, counts[m] if counts else None) for m in MART_NAMES],
                                      "table_name string, status string, row_count bigint")
 
-    if quality_run(spark, folder, f"{root}/quality/{run}", fail_on).first().status == "failed":
+    if quality_run(spark, folder, reports or run_folder(spark, "quality"), fail_on).first().status == "failed":
         return outcome("blocked")
     if read_pointer(spark, root) is not None and not force:
         return outcome("exists")
@@ -286,7 +290,8 @@ def reconcile_publication(source: dict[str, DataFrame], target: dict[str, DataFr
         perf = tables["delivery_performance"]
         delivered = F.col("delivery_status") == "delivered"
         parts.append(perf.agg(
-            F.count(F.when(delivered, 1)).cast("string").alias("delivered_count.delivery_performance"),
+            *[F.count(F.when(F.col("delivery_status") == status, 1)).cast("string").alias(f"{status}_count.delivery_performance")
+              for status in ("delivered", "failed", "cancelled")],
             ratio(F.count(F.when(F.col("is_on_time"), 1)), F.count(F.when(delivered, 1))).cast("string")
             .alias("otd.delivery_performance")))
         wide = parts[0]

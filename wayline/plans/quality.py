@@ -587,28 +587,40 @@ class QualityRules:
         return gate(self.report(), fail_on)
 
 
+#: Longer intervals are not spread over their days.
+LONG_DAYS = 31
+#: Where long intervals of the left or right side meet the others; no day has these numbers.
+_LONG_LEFT, _LONG_RIGHT = -(10**9), -(10**9) - 1
+
+
 def overlapping_pairs(left: DataFrame, l_start: str, l_end: str, right: DataFrame, r_start: str,
                       r_end: str, key: str) -> DataFrame:
     """Pairs on one ``key`` whose intervals overlap strictly: r_start < l_end and r_end > l_start.
 
-    Both sides are spread over the local days they cover and joined on (key,
+    Both sides are spread over the days they cover and joined on (key,
     day), so a busy key is split into many small join groups. A pair is kept
-    only on the day its overlap starts, so it is counted once.
+    only on the day its overlap starts, so it is counted once. An interval of more than ``LONG_DAYS`` days, such as one that ends in the year
+    9999, stays one row and meets all intervals of its key, most of which it overlaps anyway.
     """
-    def days(start, end):
-        first = F.to_date(F.col(start))
-        last = F.to_date(F.greatest(F.col(start), F.col(end)))
-        return F.explode(F.sequence(first, last)).alias("_day")
-
-    lhs = left.select("*", days(l_start, l_end))
-    rhs = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns], days(r_start, r_end).alias("_r_day"))
+    def day(time: Column) -> Column:
+        return F.unix_date(F.to_date(time)).cast("bigint")
+
+    def spread(frame: DataFrame, start: str, end: str, long: list[int], short: list[int]) -> DataFrame:
+        first, last = day(F.col(start)), day(F.greatest(F.col(start), F.col(end)))
+        fixed = [F.array(*[F.lit(b).cast("bigint") for b in buckets]) for buckets in (long, short)]
+        buckets = F.when(last - first > LONG_DAYS, fixed[0]).otherwise(F.concat(F.sequence(first, last), fixed[1]))
+        return frame.select("*", F.explode(buckets).alias("_bucket"))
+
+    lhs = spread(left, l_start, l_end, [_LONG_LEFT], [_LONG_RIGHT])
+    rhs = spread(right, r_start, r_end, [_LONG_LEFT, _LONG_RIGHT], [_LONG_LEFT]).select(
+        F.col("_bucket").alias("_r_bucket"), *[F.col(c).alias(f"_r_{c}") for c in right.columns])
     joined = lhs.join(
         rhs,
-        (F.col(key) == F.col(f"_r_{key}")) & (F.col("_day") == F.col("_r_day"))
+        (F.col(key) == F.col(f"_r_{key}")) & (F.col("_bucket") == F.col("_r_bucket"))
         & (F.col(f"_r_{r_start}") < F.col(l_end)) & (F.col(f"_r_{r_end}") > F.col(l_start)),
     )
-    first_day = F.to_date(F.greatest(F.col(l_start), F.col(f"_r_{r_start}")))
-    return joined.where(F.col("_day") == first_day).drop("_day", "_r_day")
+    first_day = day(F.greatest(F.col(l_start), F.col(f"_r_{r_start}")))
+    return joined.where(F.col("_bucket").isin(_LONG_LEFT, _LONG_RIGHT, first_day)).drop("_bucket", "_r_bucket")
 
 
 def blocked_intervals(intervals: DataFrame, resource: str, id_column: str, start: str,

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
+#: A quote within a value is doubled, as in RFC 4180, which other tools expect.
+CSV_FORMAT = {"header": True, "escape": '"'}
+
+
 def csv_ready(frame: DataFrame) -> DataFrame:
     """Nested columns as JSON text, everything else as plain text."""
     cols = []
@@ -31,11 +35,11 @@ def write_report(frame: DataFrame, folder: str) -> dict[str, str]:
     # The result is computed once, into the JSON copy; the CSV is written from that copy.
     frame.write.mode("errorifexists").json(paths["json"])
     written = frame.sparkSession.read.schema(frame.schema).json(paths["json"])
-    csv_ready(written).write.mode("errorifexists").option("header", True).csv(paths["csv"])
+    csv_ready(written).write.mode("errorifexists").options(**CSV_FORMAT).csv(paths["csv"])
     return paths
 
 
 def read_csv_text(spark, path: str, columns: list[str]) -> DataFrame:
     """A CSV written by ``write_report`` read back with every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(path)
