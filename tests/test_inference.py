@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from wayline.operators import inference
 from wayline.operators.models import Design, f_upper_tail, fit_glm
@@ -183,3 +184,38 @@ def test_fixed_effects_agree_with_indicator_regression(spark):
     assert {r.group_id: r.effect for r in rows} == pytest.approx({2: dense[1], 3: dense[2], 4: dense[3]}, rel=1e-6)
     assert rows[0].group_id == 4 and rows[0].joint_p_value < 1e-6
     assert rows[0].adjusted_range == pytest.approx(dense[3], rel=1e-6)
+
+
+def test_fixed_effect_errors_equal_dense_sums(spark):
+    from wayline.plans.studies import fixed_effects
+    rng = np.random.default_rng(6)
+    sizes = np.array([95, 300, 120, 90, 89])
+    group, x = np.repeat(np.arange(1, 6), sizes), rng.normal(size=sizes.sum())
+    y = 2 * x + group * 3.0 + rng.normal(size=len(x)) * group
+    frame = spark.createDataFrame([(int(g), float(a), float(b)) for g, a, b in zip(group, x, y)], "g bigint, x double, y double").repartition(6)
+    found = fixed_effects(spark, frame, "y", "g", ["x"], [], min_group_size=90)
+    keep = group < 5
+    group, x, y = group[keep], x[keep], y[keep]
+    n, mx, my = (np.array([f(v[group == g]) for g in range(1, 5)]) for f, v in ((len, x), (np.mean, x), (np.mean, y)))
+    dx, dy = x - mx[group - 1], y - my[group - 1]
+    beta = dx @ dy / (dx @ dx)
+    error = dy - dx * beta
+    var = ((dx * error / (1 - dx**2 / (dx @ dx))) ** 2).sum() / (dx @ dx) ** 2
+    own = np.array([(error[group == g] ** 2).sum() for g in range(1, 5)]) / n**2
+    assert found.fit.beta == pytest.approx([beta]) and found.fit.std_error == pytest.approx([math.sqrt(var)])
+    rows = {r.group_id: r for r in found.table().collect()}
+    assert rows.keys() == {2, 3, 4} and found.groups == 4 and found.baseline == 1
+    assert found.crude_range == pytest.approx(my.max() - my.min())
+    for g, r in rows.items():
+        assert r.rows == n[g - 1] and r.effect == pytest.approx(my[g - 1] - my[0] - beta * (mx[g - 1] - mx[0]))
+        assert r.std_error == pytest.approx(math.sqrt(own[g - 1] + own[0] + var * (mx[g - 1] - mx[0]) ** 2))
+    assert fixed_effects(spark, frame.limit(0), "y", "g", ["x"], []).fit is None
+
+
+def test_models_refuse_columns_with_too_many_values(spark, monkeypatch):
+    from wayline.operators import models
+    monkeypatch.setattr(models, "MAX_LEVELS", 5)
+    frame = spark.range(20).select(F.col("id").alias("a"), (F.col("id") % 5).alias("b"))
+    assert models.levels(frame, ["b"]) == {"b": ["0", "1", "2", "3", "4"]}
+    with pytest.raises(ValueError):
+        models.levels(frame, ["a", "b"])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
@@ -373,10 +372,9 @@ def audit_formulas(spark: SparkSession, folder: str) -> DataFrame:
 # Inference -------------------------------------------------------------------------
 
 def _studies(spark: SparkSession, folder: str) -> Studies:
-    """The studies over feature tables kept in memory (spilling to disk), since every fit reads them."""
+    """The studies over checkpointed feature tables, since every fit reads them."""
     a = _analysis(spark, folder)
-    return Studies(spark, a.delivery_features.persist(StorageLevel.MEMORY_AND_DISK),
-                   a.vehicle_month_features.persist(StorageLevel.MEMORY_AND_DISK))
+    return Studies(spark, a.delivery_features.checkpoint(), a.vehicle_month_features.checkpoint())
 
 
 def feasibility_screen(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,7 +467,8 @@ def negative_binomial(spark: SparkSession, folder: str) -> DataFrame:
 
 def fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted profit effect of each customer with 90+ complete deliveries against the baseline customer, and their joint test."""
-    return _studies(spark, folder).fixed_effects().table()
+    a = _analysis(spark, folder)
+    return Studies(spark, a.delivery_features.checkpoint(), a.vehicle_month_features).fixed_effects().table()
 
 
 def model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:

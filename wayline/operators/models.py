@@ -127,13 +127,22 @@ def f_upper_tail(f: float, d1: float, d2: float) -> float:
 
 # Design ------------------------------------------------------------------------------
 
+#: Values of one categorical column that a model can have; each becomes a parameter.
+MAX_LEVELS = 2_000
+
+
 def levels(frame: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct text values per categorical column (bounded by cardinality)."""
-    out = {}
-    for c in columns:
-        values = [r[0] for r in frame.select(F.col(c).cast("string")).distinct().collect()]
-        out[c] = sorted(values)
-    return out
+    """Sorted distinct text values per categorical column, found in one pass. Raises ``ValueError`` above ``MAX_LEVELS``."""
+    if not columns:
+        return {}
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
+    found: dict[str, list[str]] = {c: [] for c in columns}
+    for name, value in frame.select(F.inline(pairs)).distinct().limit(MAX_LEVELS * len(columns) + 1).collect():
+        found[name].append(value)
+    for name, values in found.items():
+        if len(values) > MAX_LEVELS:
+            raise ValueError(f"{name} has more than {MAX_LEVELS} values; group them before fitting a model")
+    return {name: sorted(values) for name, values in found.items()}
 
 
 def term_names(design: Design, lv: dict[str, list[str]]) -> list[str]:

@@ -259,24 +259,38 @@ def verdicts(results: DataFrame, alpha: float = S.ALPHA) -> DataFrame:
     ).orderBy("study")
 
 
+DIAGNOSTIC_SCHEMA = (
+    "study string, model string, parameters int, n bigint, converged boolean, condition_number double, "
+    "events_per_parameter double, warnings string, passed boolean, term string, estimate double, std_error double, "
+    "ci_low double, ci_high double, p_value double"
+)
+
+
 def model_diagnostics_table(spark: SparkSession, studies: Studies) -> DataFrame:
-    """Per fitted primary model: convergence, condition number, events per parameter, warnings."""
-    rows = []
-    gates = studies.gates()
+    """All coefficients of every fitted model, each with its model's convergence, condition number, events per parameter and warnings.
+
+    Estimates are on the model's own scale (log odds, log rates or RUB). A model that can't be fitted has one row without a term.
+    """
+    gates, fits = studies.gates(), []
     for study in ("H1", "H2", "H3"):
         base, outcome, exposure, numeric, categorical = S.binary_studies(studies.features)[study]
-        fit = fit_glm(base, Design(outcome, [exposure, *numeric], categorical), "binomial")
-        d = S.diagnostics(fit, gates[study]["events"])
-        rows.append((study, "binomial", len(fit.terms) if fit else None, fit.n if fit else None,
-                     d["converged"], d["condition_number"], d["events_per_parameter"], d["warnings"], d["passed"]))
+        fits.append((study, "logit", fit_glm(base, Design(outcome, [exposure, *numeric], categorical), "binomial"), gates[study]["events"], True))
+    fits.append(("H3", "linear", fit_glm(S.complete(studies.features), S.h3_profit_design(), "gaussian"), None, True))
     months = S.exposure_months(studies.vehicle_months)
-    fit = fit_glm(months, S.h4_design(), "poisson")
-    d = S.diagnostics(fit, gates["H4"]["events"], check_condition=False)
-    rows.append(("H4", "poisson", len(fit.terms) if fit else None, fit.n if fit else None, d["converged"],
-                 d["condition_number"], d["events_per_parameter"], d["warnings"], d["passed"]))
-    return spark.createDataFrame(rows, "study string, family string, parameters int, n bigint, converged boolean, "
-                                       "condition_number double, events_per_parameter double, warnings string, "
-                                       "passed boolean")
+    poisson = fit_glm(months, S.h4_design(), "poisson")
+    fits.append(("H4", "poisson", poisson, gates["H4"]["events"], False))
+    if poisson is not None and poisson.dispersion is not None and poisson.dispersion > 1.5:
+        fits.append(("H4", "negative_binomial", fit_glm(months, S.h4_design(), "negbin"), gates["H4"]["events"], False))
+    fits.append(("H5", "fixed_effects", studies.fixed_effects().fit, None, True))
+    rows = []
+    for study, model, fit, events, check_condition in fits:
+        d = S.diagnostics(fit, events, check_condition)
+        whole = (study, model, len(fit.terms) if fit else None, fit.n if fit else None, d["converged"], d["condition_number"],
+                 d["events_per_parameter"], d["warnings"], d["passed"])
+        terms = zip(fit.terms, map(float, fit.beta), map(float, fit.std_error)) if fit else [(None, None, None)]
+        rows += [(*whole, term, b, se, None if b is None else b - S.Z95 * se, None if b is None else b + S.Z95 * se,
+                  normal_two_sided(b / se) if se else None) for term, b, se in terms]
+    return spark.createDataFrame(rows, DIAGNOSTIC_SCHEMA)
 
 
 def odds_ratios(spark: SparkSession, frame: DataFrame, design: Design) -> DataFrame:

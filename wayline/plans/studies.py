@@ -11,7 +11,7 @@ practical effect all agree.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wayline.operators import inference
 from wayline.operators.models import (
     Z95, Design, Fit, _matrix, _summed, coefficient_table, f_upper_tail, fit_glm, levels, normal_two_sided,
-    prepare,
+    prepare, term_names,
 )
 from wayline.operators.percentiles import percentiles
 
@@ -257,7 +257,6 @@ class FixedEffects:
     joint_p: float | None
     crude_range: float | None
     adjusted_range: float | None
-    extra: dict = field(default_factory=dict)
 
     def table(self) -> DataFrame:
         """Effects by size, largest first, each with the joint test and the ranges over all groups."""
@@ -269,104 +268,137 @@ class FixedEffects:
 
 def fixed_effects(spark: SparkSession, frame: DataFrame, outcome: str, group: str, numeric: list[str],
                   categorical: list[str], min_group_size: int = H5_MIN_ROWS) -> FixedEffects:
-    """Group fixed-effect linear model by demeaning within groups.
+    """Group fixed-effect linear model from sums per group.
 
-    Groups with at least ``min_group_size`` rows are kept. Group means of the
-    outcome and of every design column are one grouped aggregation, joined
-    back to the rows; the slopes come from the demeaned least squares, and
-    each group's effect is its mean outcome minus its mean design row times
+    Groups with at least ``min_group_size`` rows are kept. One pass gives the sum of each design column per group and
+    all cross-products; less the products of the groups' means, these are the cross-products within groups, and so the slopes. A second pass gives
+    residuals for the robust (HC3) covariance and each group's variance. A group's effect is its mean outcome minus its mean design row times
     the slopes. Effects are compared with the smallest group id (the
     baseline); their joint robust Wald test has a diagonal-plus-low-rank
     covariance and is computed from per-group sums (Woodbury identity).
     """
     design = Design(outcome, numeric, categorical, intercept=False)
-    rows = prepare_with_group(frame, design, group, min_group_size)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepare_with_group(frame, design, group, min_group_size).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lv = levels(rows, categorical)
-        cols = list(numeric)
-        ind = []
-        for c in categorical:
-            for v in lv[c][1:]:
-                name = f"{c}={v}"
-                ind.append((name, (F.col(c).cast("string") == v).cast("double")))
-        wide = rows.select(group, F.col(outcome).cast("double").alias("_y"),
-                           *[F.col(c).cast("double").alias(c) for c in cols], *[e.alias(n) for n, e in ind])
-        terms = cols + [n for n, _ in ind]
-        means = wide.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.avg("_y").alias("_my"),
-                                        *[F.avg(F.col(f"`{t}`")).alias(f"_m{i}") for i, t in enumerate(terms)])
-        demeaned = wide.join(means, group).select(
-            group, (F.col("_y") - F.col("_my")).alias("_dy"),
-            *[(F.col(f"`{t}`") - F.col(f"_m{i}")).alias(f"_d{i}") for i, t in enumerate(terms)])
-        d_design = Design("_dy", [f"_d{i}" for i in range(len(terms))], [], intercept=False)
-        fit = fit_glm(demeaned, d_design, "gaussian", lv={})
-        if fit is None:
-            empty = spark.createDataFrame([], EFFECT_SCHEMA)
-            return FixedEffects(None, empty, 0, None, None, None, None, None)
-        fit.terms = terms
-        beta = [float(b) for b in fit.beta]
-        xbar = sum((F.col(f"_m{i}") * F.lit(b) for i, b in enumerate(beta)), F.lit(0.0))
-        resid = demeaned.select(group, (F.col("_dy") - sum(
-            (F.col(f"_d{i}") * F.lit(b) for i, b in enumerate(beta)), F.lit(0.0))).alias("_e"))
-        spread = resid.groupBy(group).agg(F.sum(F.col("_e") ** 2).alias("_see"))
-        per_group = means.join(spread, group).select(
-            group, "_n", F.col("_my").alias("crude_mean"), (F.col("_my") - xbar).alias("_alpha"),
-            (F.col("_see") / (F.col("_n") * F.col("_n"))).alias("_v"),
-            *[F.col(f"_m{i}") for i in range(len(terms))]).persist(StorageLevel.MEMORY_AND_DISK)
-        base = per_group.orderBy(group).limit(1).collect()[0]
-        base_id = base[group]
-        base_m = np.array([float(base[f"_m{i}"]) for i in range(len(terms))])
-        v_b, alpha_b = float(base["_v"]), float(base["_alpha"])
-        cov = fit.covariance
+        terms = term_names(design, lv)
         k = len(terms)
+        sums, products = _sums_per_group(rows, design, lv, k + 2)
+        within = products - _summed(sums, lambda pdf: _between(np.stack(pdf["sums"])), (k + 2) ** 2).reshape(k + 2, k + 2)
+        gram, n = within[2:, 2:], int(round(products[0, 0]))
+        if n == 0 or np.linalg.matrix_rank(gram) < k:
+            return FixedEffects(None, spark.createDataFrame([], EFFECT_SCHEMA), 0, None, None, None, None, None)
+        beta, bread = np.linalg.solve(gram, within[2:, 1]), np.linalg.inv(gram)
+        per_group, meat = _residual_sums(rows.join(sums, "_group"), design, lv, beta, bread)
+        cov, spread = bread @ meat @ bread, np.linalg.eigvalsh(gram)
+        fit = Fit("gaussian", terms, beta, np.sqrt(np.maximum(np.diag(cov), 0.0)), n, True, 1,
+                  float(math.sqrt(spread.max() / spread.min())) if spread.min() > 0 else float("inf"), covariance=cov)
+        per_group = sums.join(per_group, "_group").checkpoint()
+        base = per_group.orderBy("_group").first()
+        base_row = np.array(base.sums) / base.sums[0]
+        base_variance = base.squares / base.sums[0] ** 2
 
         def contrast(batches):
             for pdf in batches:
-                m = pdf[[f"_m{i}" for i in range(k)]].to_numpy(float)
-                delta = m - base_m
+                found = np.stack(pdf["sums"])
+                count = found[:, 0]
+                apart = found / count[:, None] - base_row
+                delta, variance = apart[:, 2:], pdf["squares"].to_numpy(float) / count**2
                 quad = np.einsum("ij,jk,ik->i", delta, cov, delta)
-                out = pd.DataFrame({
-                    "group_id": pdf[group].astype("int64"), "rows": pdf["_n"].astype("int64"),
-                    "crude_mean": pdf["crude_mean"].astype(float),
-                    "effect": pdf["_alpha"].astype(float) - alpha_b,
-                    "std_error": np.sqrt(np.maximum(pdf["_v"].to_numpy(float) + v_b + quad, 0.0)),
-                    "_v": pdf["_v"].astype(float),
-                })
-                for i in range(k):
-                    out[f"_dl{i}"] = delta[:, i]
-                yield out
-
-        schema = ("group_id bigint, rows bigint, crude_mean double, effect double, std_error double, _v double, "
-                  + ", ".join(f"_dl{i} double" for i in range(k)))
-        effects = per_group.where(F.col(group) != F.lit(base_id)).mapInPandas(contrast, schema)
-        effects = effects.withColumn("p_value", _normal_p(F.col("effect") / F.col("std_error")))
-        effects = inference.benjamini_hochberg(effects, "p_value")
-        stats = _joint_wald(effects, len(terms), v_b, cov)
+                yield pd.DataFrame({
+                    "group_id": pdf["_group"].astype("int64"), "rows": count.astype("int64"), "crude_mean": found[:, 1] / count,
+                    "effect": apart[:, 1] - delta @ beta, "std_error": np.sqrt(np.maximum(variance + base_variance + quad, 0.0)),
+                    "_v": variance, "_delta": list(delta)})
+
+        schema = "group_id bigint, rows bigint, crude_mean double, effect double, std_error double, _v double, _delta array<double>"
+        effects = per_group.where(F.col("_group") != F.lit(base["_group"])).mapInPandas(contrast, schema)
+        effects = effects.withColumn("p_value", _normal_p(F.try_divide("effect", "std_error")))
+        effects = inference.benjamini_hochberg(effects, "p_value").checkpoint()
+        stats = _joint_wald(effects, k, base_variance, cov)
         n_groups = stats["groups"] + 1
-        dof2 = fit.n - n_groups - len(terms)
         joint_f = stats["wald"] / (n_groups - 1) if n_groups > 1 else None
-        joint_p = f_upper_tail(joint_f, n_groups - 1, max(dof2, 1)) if joint_f is not None else None
-        ranges = per_group.agg(
-            (F.max("crude_mean") - F.min("crude_mean")).alias("crude")).first()
+        joint_p = f_upper_tail(joint_f, n_groups - 1, max(n - n_groups - k, 1)) if joint_f is not None else None
         # The baseline group has effect 0.
-        adj = effects.agg((F.greatest(F.max("effect"), F.lit(0.0)) - F.least(F.min("effect"), F.lit(0.0))).alias("adj")).first()
+        ends = effects.agg(*[f(c) for c in ("crude_mean", "effect") for f in (F.max, F.min)]).first()
+        crude, adjusted = (None if high is None else max(high, own) - min(low, own)
+                           for high, low, own in ((ends[0], ends[1], float(base_row[1])), (ends[2], ends[3], 0.0)))
         tidy = effects.select(
             "group_id", "rows", "crude_mean", "effect", "std_error",
             (F.col("effect") - Z95 * F.col("std_error")).alias("ci_low"),
             (F.col("effect") + Z95 * F.col("std_error")).alias("ci_high"), "p_value", "p_adjusted")
-        return FixedEffects(fit, tidy, n_groups, base_id, joint_f, joint_p, ranges["crude"], adj["adj"])
+        return FixedEffects(fit, tidy, n_groups, base["_group"], joint_f, joint_p, crude or 0.0, adjusted)
     finally:
         rows.unpersist()
 
 
+def _between(sums: np.ndarray) -> np.ndarray:
+    """Cross-products of group means, each weighted by its group's rows; the first column holds their number."""
+    return ((sums / sums[:, :1]).T @ sums).ravel()
+
+
+def _by_group(pdf: pd.DataFrame, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of a batch and the sums of their rows' values."""
+    codes, groups = pd.factorize(pdf["_group"], sort=True)
+    order = np.argsort(codes, kind="stable")
+    return groups.to_numpy(), np.add.reduceat(values[order], np.searchsorted(codes[order], np.arange(len(groups))))
+
+
+def _sums_per_group(rows: DataFrame, design: Design, lv: dict[str, list[str]], size: int) -> tuple[DataFrame, np.ndarray]:
+    """``(_group, sums)`` over one, the outcome and the design columns, and the cross-products of these over all rows."""
+    def sums(batches):
+        products = np.zeros((size, size))
+        for pdf in batches:
+            if len(pdf):
+                x = np.column_stack((np.ones(len(pdf)), pdf[design.outcome], _matrix(pdf, design, lv)))
+                products += x.T @ x
+                groups, found = _by_group(pdf, x)
+                yield pd.DataFrame({"_group": groups, "sums": list(found), "products": None})
+        yield pd.DataFrame({"_group": [None], "sums": [None], "products": [products.ravel()]})
+
+    parts = rows.mapInPandas(sums, "_group bigint, sums array<double>, products array<double>").checkpoint()
+    added = parts.where("_group is not null").groupBy("_group").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(size)]).alias("sums"))
+    products = np.zeros(size * size)
+    for row in parts.where("_group is null").select(F.posexplode("products").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
+        products[row.i] = row.x
+    return added.checkpoint(), products.reshape(size, size)
+
+
+def _residual_sums(rows: DataFrame, design: Design, lv: dict[str, list[str]], beta: np.ndarray, bread: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """``(_group, squares)`` of residuals, and the middle part of the HC3 covariance; ``rows`` have their group's sums."""
+    k = len(beta)
+
+    def residuals(batches):
+        meat = np.zeros((k, k))
+        for pdf in batches:
+            if len(pdf):
+                sums = np.stack(pdf["sums"])
+                means = sums / sums[:, :1]
+                x = _matrix(pdf, design, lv) - means[:, 2:]
+                error = pdf[design.outcome].to_numpy(float) - means[:, 1] - x @ beta
+                leverage = np.minimum(np.einsum("ij,jk,ik->i", x, bread, x), 1 - 1e-12)
+                score = x * (error / (1 - leverage))[:, None]
+                meat += score.T @ score
+                groups, found = _by_group(pdf, error**2)
+                yield pd.DataFrame({"_group": groups, "squares": found, "meat": None})
+        yield pd.DataFrame({"_group": [None], "squares": [None], "meat": [meat.ravel()]})
+
+    parts = rows.mapInPandas(residuals, "_group bigint, squares double, meat array<double>").checkpoint()
+    meat = np.zeros(k * k)
+    for row in parts.where("_group is null").select(F.posexplode("meat").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
+        meat[row.i] = row.x
+    return parts.where("_group is not null").groupBy("_group").agg(F.sum("squares").alias("squares")), meat.reshape(k, k)
+
+
 EFFECT_SCHEMA = ("group_id bigint, rows bigint, crude_mean double, effect double, std_error double, "
                  "ci_low double, ci_high double, p_value double, p_adjusted double")
 
 
 def prepare_with_group(frame: DataFrame, design: Design, group: str, min_group_size: int) -> DataFrame:
-    used = frame.select(F.col(group), *[F.col(c) for c in design.columns()]).dropna()
-    big = used.groupBy(group).count().where(F.col("count") >= min_group_size).select(group)
-    return used.join(big, group, "left_semi")
+    """``_group`` and the complete rows of the design, of groups that are large enough."""
+    used = frame.select(F.col(group).cast("bigint").alias("_group"), *[
+        F.col(c).cast("string" if c in design.categorical else "double").alias(c) for c in design.columns()]).dropna()
+    big = used.groupBy("_group").count().where(F.col("count") >= min_group_size).select("_group")
+    return used.join(big, "_group", "left_semi")
 
 
 def _normal_p(z):
@@ -390,11 +422,11 @@ def _joint_wald(effects: DataFrame, p: int, v_b: float, cov: np.ndarray) -> dict
     def fn(pdf):
         d = pdf["effect"].to_numpy(float)
         v = np.maximum(pdf["_v"].to_numpy(float), 1e-300)
-        u = np.column_stack([np.ones(len(pdf)), pdf[[f"_dl{i}" for i in range(p)]].to_numpy(float)])
+        u = np.column_stack([np.ones(len(pdf)), np.stack(pdf["_delta"])])
         return np.concatenate([[float(np.sum(d * d / v)), float(len(pdf))], (u / v[:, None]).T @ d,
                                ((u / v[:, None]).T @ u).ravel()])
 
-    sums = _summed(effects.select("effect", "_v", *[f"_dl{i}" for i in range(p)]), fn, 2 + k + k * k)
+    sums = _summed(effects.select("effect", "_v", "_delta"), fn, 2 + k + k * k)
     dad, groups = sums[0], int(sums[1])
     uad = sums[2:2 + k]
     uau = sums[2 + k:].reshape(k, k)
