@@ -9,7 +9,7 @@ import corpus_pipeline
 from wayline.llm import decontamination, queries, sharding, simhash, url_filter
 from wayline.llm.components import connected_components
 from wayline.llm.decontamination import with_contained_items
-from wayline.llm.warc_fixity import differing_records, merkle_tree, warc_records
+from wayline.llm.warc_fixity import differing_records, merkle_tree, record_index, warc_records
 
 
 def _components(nodes, linked):
@@ -145,13 +145,19 @@ def test_audit_finds_exactly_what_differs(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 700)) for i in range(120)] + [(None, None, None)],
                                   "page_id long, url string, html string")
     records = warc_records(pages, pages_per_file=50)
-    sizes = records.orderBy("file", "offset").select("file", "offset", F.octet_length("record").alias("n")).collect()
+    index = record_index(records)
+    sizes = index.orderBy("file", "offset").collect()
     for a, b in zip(sizes, sizes[1:]):
-        assert b.offset == (a.offset + a.n if a.file == b.file else 0)
-    kept = merkle_tree(records)
-    assert differing_records(kept, merkle_tree(records.repartition(5))).count() == 0
-    damaged = records.where("key IS NULL OR key != 60").withColumn("record", F.expr("CASE WHEN key = 99 THEN X'00' ELSE record END"))
+        assert b.offset == (a.offset + a.length if a.file == b.file else 0)
+    lengths = {r.key: len(r.record) for r in records.collect()}
+    assert {r.key: r.length for r in sizes} == lengths
+    kept = merkle_tree(index)
+    assert differing_records(kept, merkle_tree(index.repartition(5))).count() == 0
+    damaged = index.where("key IS NULL OR key != 60").withColumn("digest", F.expr("CASE WHEN key = 99 THEN 'other' ELSE digest END"))
     assert {(r.key, r.problem) for r in differing_records(kept, merkle_tree(damaged)).collect()} == {(60, "missing"), (99, "changed")}
+    nothing = merkle_tree(index.limit(0))
+    assert differing_records(nothing, nothing).count() == 0
+    assert {r.problem for r in differing_records(nothing, kept).collect()} == {"extra"}
 
 
 def test_rules_come_first_and_distrust_flows_back_to_linking_hosts(spark):

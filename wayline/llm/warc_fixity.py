@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayline.session import run_folder
+
 #: Bytes of the smallest ranges.
 RANGE = 1 << 20
 #: Ranges that one range of the next level holds.
@@ -22,7 +24,7 @@ LEVELS = 6
 
 def warc_records(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
                  pages_per_file: int = 1000, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """``(file, offset, key, record binary)``: pages as WARC/1.1 resource records, one after another in files.
+    """``(file, key, identity, record binary)``: pages as WARC/1.1 resource records.
 
     A file holds the pages of ``pages_per_file`` consecutive keys, in order; pages without a key are dealt out
     by their URL. Null URLs and bodies are empty.
@@ -37,29 +39,38 @@ def warc_records(pages: DataFrame, key: str = "page_id", url: str = "url", html:
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     file = F.coalesce(F.format_string("pages-%08d.warc", F.floor(number / pages_per_file)),
                       F.format_string("unnumbered-%04d.warc", F.pmod(F.xxhash64(target, body), F.lit(1000))))
-    records = pages.select(file.alias("file"), number.alias("key"), identity.alias("identity"),
-                           F.concat(header.cast("binary"), body, F.lit("\r\n\r\n").cast("binary")).alias("record"))
-    before = Window.partitionBy("file").orderBy("key", "identity", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length("record").cast("bigint")
-    return records.select("file", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("offset"), "key", "record")
+    return pages.select(file.alias("file"), number.alias("key"), identity.alias("identity"),
+                        F.concat(header.cast("binary"), body, F.lit("\r\n\r\n").cast("binary")).alias("record"))
+
+
+def record_index(records: DataFrame) -> DataFrame:
+    """``(file, offset, key, length, digest)`` of records that follow each other in their files by key.
+
+    Only lengths and digests are sorted; records stay where they are. A null record has no length and a digest of its own.
+    """
+    small = records.select("file", "key", "identity", F.coalesce(F.octet_length("record"), F.lit(0)).cast("bigint").alias("length"),
+                           F.coalesce(F.sha2("record", 256), F.lit("null")).alias("digest"))
+    before = Window.partitionBy("file").orderBy("key", "identity", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return small.select("file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "key", "length", "digest")
 
 
-def merkle_tree(records: DataFrame) -> DataFrame:
-    """``(file, level, start, key, digest)`` for ``records(file, offset, key, record)``.
+def merkle_tree(index: DataFrame) -> DataFrame:
+    """``(file, start, key, digest, level)`` for ``index(file, offset, key, digest)``.
 
     Level 0 has a row for each record, with its offset as ``start``; a row of a higher level stands for
-    the range that begins at ``start``. Records at one offset are told apart by ``key``. A null record has a digest of its own.
-    The result is written to the shared checkpoint folder once, as the tree of one replica.
+    the range that begins at ``start``. Records at one offset are told apart by ``key``.
+    The tree is written once below the shared checkpoint folder, each level by itself, so that an audit reads only the levels it comes to.
     """
-    leaves = records.select("file", F.lit(0).alias("level"), F.col("offset").alias("start"), "key",
-                            F.coalesce(F.sha2("record", 256), F.lit("null")).alias("digest")).checkpoint()
+    leaves = index.select("file", F.col("offset").alias("start"), "key", "digest", F.lit(0).alias("level")).checkpoint()
     levels = [leaves]
     for level in range(1, LEVELS + 1):
         inside = F.array_sort(F.collect_list(F.struct("start", "key", "digest")))
         above = levels[-1].groupBy("file", _range_start("start", level).alias("start")).agg(F.sha2(F.to_json(inside), 256).alias("digest"))
-        above = above.select("file", F.lit(level).alias("level"), "start", F.lit(None).cast("bigint").alias("key"), "digest")
+        above = above.select("file", "start", F.lit(None).cast("bigint").alias("key"), "digest", F.lit(level).alias("level"))
         levels.append(above.checkpoint() if level == 1 else above)
-    return reduce(DataFrame.unionByName, levels).checkpoint()
+    tree, folder = reduce(DataFrame.unionByName, levels), run_folder(index.sparkSession, "merkle_tree")
+    tree.write.partitionBy("level").parquet(folder)
+    return index.sparkSession.read.schema(tree.schema).parquet(folder)
 
 
 def _range_start(offset: str, level: int) -> Column:
@@ -72,13 +83,13 @@ def differing_records(kept: DataFrame, replica: DataFrame) -> DataFrame:
 
     ``problem`` is ``changed``, ``missing`` (only in the kept tree) or ``extra`` (only in the replica's).
     """
+    none = F.lit(None).cast("string")
+    # With both trees in one table, each level builds on the one above once, and no null-safe outer join is needed.
+    both = kept.select("file", "level", "start", "key", F.col("digest").alias("ours"), none.alias("theirs")).unionByName(
+        replica.select("file", "level", "start", "key", none.alias("ours"), F.col("digest").alias("theirs")))
     differing = None
     for level in range(LEVELS, -1, -1):
-        ours, theirs = (_inside(tree.where(F.col("level") == level), differing, level).select(
-            "file", "start", "key", F.col("digest").alias(name)) for tree, name in ((kept, "ours"), (replica, "theirs")))
-        # Counting both sides together needs one shuffle and no null-safe outer join.
-        both = ours.withColumn("theirs", F.lit(None).cast("string")).unionByName(theirs.withColumn("ours", F.lit(None).cast("string")))
-        differing = both.groupBy("file", "start", "key").agg(
+        differing = _inside(both.where(F.col("level") == level), differing, level).groupBy("file", "start", "key").agg(
             F.array_sort(F.collect_list("ours")).alias("ours"), F.array_sort(F.collect_list("theirs")).alias("theirs")).where("ours != theirs")
     problem = F.when(F.size("theirs") == 0, "missing").when(F.size("ours") == 0, "extra").otherwise("changed")
     return differing.select("file", F.col("start").alias("offset"), "key", problem.alias("problem"))
