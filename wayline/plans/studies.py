@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators import inference
 from wayline.operators.models import (
-    Z95, Design, Fit, _matrix, _summed, coefficient_table, f_upper_tail, fit_glm, levels, normal_two_sided,
+    Z95, Design, Fit, _matrix, _summed, f_upper_tail, levels, normal_two_sided,
     prepare, term_names,
 )
 from wayline.operators.percentiles import percentiles
