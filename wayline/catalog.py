@@ -7,12 +7,14 @@ points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
 from wayline.operators import inference
 from wayline.operators.models import Design, fit_glm, safe_exp
-from wayline.plans import audits, decisions, defects, hypotheses, jobs, quality, quarantine, service_gaps, slices, studies
+from wayline.plans import audits, decisions, defects, explanations, fleet_time, hypotheses, jobs, quality, quarantine, service_gaps, slices, studies
 from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import Analysis
@@ -20,6 +22,7 @@ from wayline.session import run_folder
 from wayline.sources import loading, sinks
 from wayline.sources.maintenance import coerce_maintenance
 from wayline.sources.tables import Sources
+from wayline.streaming import loading_alerts as loading_stream
 
 
 def _analysis(spark: SparkSession, folder: str) -> Analysis:
@@ -157,6 +160,35 @@ def loss_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return slices.loss_concentration(_analysis(spark, folder).delivery_financial)
 
 
+def fleet_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of each vehicle on trips, in maintenance and idle, by month."""
+    a = _analysis(spark, folder)
+    return fleet_time.fleet_availability(a.table("vehicles"), a.clean_deliveries, a.maintenance, a.table("export_batches"), a.zone)
+
+
+def time_to_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of vehicles still without a breakdown by days since a service, per type of service."""
+    a = _analysis(spark, folder)
+    return fleet_time.time_to_breakdown(a.clean_deliveries, a.table("route_events"), a.maintenance, a.table("export_batches"), a.zone)
+
+
+def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in profit by volume, mix, price, penalties and costs."""
+    a = _analysis(spark, folder)
+    return explanations.profit_bridge(a.base, a.zone)
+
+
+def route_residual_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes that are late more often than their conditions explain."""
+    return explanations.route_residual_lateness(_analysis(spark, folder).joined)
+
+
+def pilot_evaluation(spark: SparkSession, folder: str, first_day: date = date(2024, 9, 2), pilot_routes: list[int] | None = None) -> DataFrame:
+    """Effect of a pilot on punctuality and margin against comparable routes, with the decision that follows."""
+    a = _analysis(spark, folder)
+    return explanations.pilot_evaluation(a.base, a.table("routes"), first_day, pilot_routes, zone=a.zone)
+
+
 # Rankings -----------------------------------------------------------------------
 
 def rank_with_min_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,6 +591,13 @@ def reconcile_publication(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.reconcile_publication(source, {name: jobs.publish_ready(frame) for name, frame in source.items()})
 
 
+def loading_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Follow the route events as a stream until all are read; return the alerts for long loading that stand then."""
+    out = out or run_folder(spark, "loading-alerts")
+    loading_stream.start(spark, Sources(spark, folder).path("route_events"), out).awaitTermination()
+    return loading_stream.standing_alerts(spark, out)
+
+
 def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
     """Plant seven known defects into written copies of the tables; return the manifest."""
     tables, manifest = defects.plant(spark, Sources(spark, folder))
