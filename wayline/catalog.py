@@ -7,14 +7,14 @@ points a scheduler or notebook calls.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.ranking import rank_with_min_sample as _rank
 from wayline.operators import inference
 from wayline.operators.models import Design, fit_glm, safe_exp
-from wayline.plans import audits, decisions, defects, explanations, fleet_time, hypotheses, jobs, quality, quarantine, service_gaps, slices, studies
+from wayline.plans import audits, decisions, defects, explanations, fleet_time, hypotheses, jobs, late_risk, quality, quarantine, service_gaps, slices, studies
 from wayline.plans.hypotheses import Studies
 from wayline.plans.quality import QualityRules
 from wayline.plans.warehouse import Analysis
@@ -540,6 +540,12 @@ def scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.scenario_analysis(_analysis(spark, folder).delivery_performance)
 
 
+def late_risk_scores(spark: SparkSession, folder: str, cut: datetime = datetime(2024, 10, 1)) -> DataFrame:
+    """Chance of a late arrival for every delivery planned after ``cut``, learned from those before."""
+    a = _analysis(spark, folder)
+    return late_risk.late_risk_scores(a.delivery_performance, a.table("routes"), cut, a.zone)
+
+
 def quality_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quality_run(spark, folder, run_folder(spark, "quality"))
 
