@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayline.operators.percentiles import percentiles, percentiles_of, sorted_counts
-from wayline.operators.profiling import QUANTILES, profile_tables
+from wayline.operators.profiling import QUANTILES, profile_tables, typed_values
 from wayline.sources.tables import Sources
 
 
@@ -50,3 +50,14 @@ def test_sketched_profiles_count_few_values_exactly(spark):
     for share, value in zip(QUANTILES, (found["c2000"][p] for p in ("p01", "p25", "p50", "p75", "p99"))):
         assert values[max(0, int((share - 0.01) * len(values)))] <= value <= values[min(len(values) - 1, int((share + 0.01) * len(values)))]
     assert found["none"].distinct_count == 0 and found["t"].p50 is None
+
+
+def test_values_are_counted_in_their_own_type(spark):
+    frame = spark.sql("""select * from values
+        (9007199254740992L, 1234567890123456.78BD, 1.5BD, timestamp_ntz'2024-01-01 00:00:00', 'a', true),
+        (9007199254740993L, 1234567890123456.79BD, 1.5BD, timestamp_ntz'2024-01-01 00:00:00.000001', 'A', false),
+        (null, null, null, null, null, null) as t(id, amount, short, at, name, flag)""")
+    cells = typed_values([(i, frame, field) for i, field in enumerate(frame.schema.fields)])
+    assert {r.column for r in cells.where("text is not null").collect()} == {1, 4}
+    found = {r.column_name: r.distinct_count for r in profile_tables({"made_up": frame}).collect()}
+    assert found == {"id": 2, "amount": 2, "short": 1, "at": 2, "name": 2, "flag": 2}

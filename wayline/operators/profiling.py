@@ -1,8 +1,8 @@
 """Column profiles, frequent values and filled-cell shares of any table.
 
 Counts and ranges are one aggregation per table, turned into one row per column with
-``inline``. Exact distinct counts and quantiles come from the number of rows of each (column, value), counted and
-sorted over all tasks. Frequent values unpivot the table into (column, value) pairs,
+``inline``. Exact distinct counts come from the different values of each column, compared in their own type. Those of numeric columns are also counted and
+sorted over all tasks, which gives exact quantiles. Frequent values unpivot the table into (column, value) pairs,
 count them with a map-side combined ``groupBy`` and keep the top values per
 column with a ``row_number`` filter that Spark applies before the shuffle. Approximate profiles keep a sketch per column instead.
 """
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, NumericType, StringType, TimestampNTZType, TimestampType,
+    BooleanType, DataType, DateType, DecimalType, LongType, NumericType, StringType, StructField, TimestampNTZType, TimestampType,
 )
 
 from wayline.operators.percentiles import percentiles_of, sorted_counts
@@ -88,11 +88,45 @@ def profile_tables(frames: dict[str, DataFrame], approximate: bool = False) -> D
         **{name: F.get("percentiles", F.lit(i)) for i, name in enumerate(names)}}).select(*PROFILE_COLUMNS)
 
 
+def typed_values(columns: list[tuple[int, DataFrame, StructField]]) -> DataFrame:
+    """``(column, number, whole, moment, text)`` of every filled cell of the numbered columns.
+
+    Two cells of a column differ if any of the last four does. ``number`` is filled for numeric columns only; where it can't tell all values
+    apart, ``whole`` or ``text`` does.
+    """
+    def cell(number: int, name: str, kind: DataType) -> Column:
+        value, empty = F.col(name), F.lit(None)
+        digits = kind.precision if isinstance(kind, DecimalType) else 0
+        fields = {
+            "number": (value if isinstance(kind, NumericType) else empty).cast("double"),
+            "whole": (value if isinstance(kind, (LongType, BooleanType)) else empty).cast("bigint"),
+            "moment": (value if isinstance(kind, (DateType, TimestampNTZType)) else empty).cast("timestamp_ntz"),
+            # A double holds 15 decimal digits.
+            "text": empty.cast("string") if isinstance(kind, (NumericType, BooleanType, DateType, TimestampNTZType)) and digits <= 15 else as_text(name, kind)}
+        return F.when(value.isNotNull(), F.struct(F.lit(number).alias("column"), *[v.alias(k) for k, v in fields.items()]))
+
+    frames: dict[int, tuple[DataFrame, list[Column]]] = {}
+    for number, frame, field in columns:
+        frames.setdefault(id(frame), (frame, []))[1].append(cell(number, field.name, field.dataType))
+    return reduce(DataFrame.unionByName, [frame.select(F.inline(F.array(*cells))) for frame, cells in frames.values()]).where("column is not null")
+
+
 def _counted(frames: dict[str, DataFrame], key: list[str]) -> DataFrame:
-    counts = sorted_counts(column_values(frames).groupBy(*key, "value", "number").agg(
-        F.count(F.lit(1)).alias("n")), key, ["number", "value"])
-    distinct = counts.groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct"))
-    return distinct.join(percentiles_of(counts, key, "number", list(QUANTILES)), key, "left")
+    named = [(table, frame, field) for table, frame in frames.items() for field in frame.schema.fields]
+    numeric, others = ([(i, frame, field) for i, (_, frame, field) in enumerate(named) if isinstance(field.dataType, NumericType) == wanted]
+                       for wanted in (True, False))
+    found = []
+    if numeric:
+        counts = sorted_counts(typed_values(numeric).groupBy("column", "number", "whole", "text").agg(F.count(F.lit(1)).alias("n")),
+                               ["column"], ["number", "whole", "text"])
+        found.append(counts.groupBy("column").agg(F.count(F.lit(1)).alias("_distinct")).join(
+            percentiles_of(counts, ["column"], "number", list(QUANTILES)), "column", "left"))
+    if others:
+        found.append(typed_values(others).select("column", "whole", "moment", "text").distinct().groupBy("column").agg(
+            F.count(F.lit(1)).alias("_distinct")).withColumn("percentiles", F.lit(None).cast("array<double>")))
+    names = F.array(*[F.struct(F.lit(table).alias(key[0]), F.lit(field.name).alias(key[1])) for table, _, field in named])
+    return reduce(DataFrame.unionByName, found).select(F.get(names, "column").alias("_name"), "_distinct", "percentiles").select(
+        "_name.*", "_distinct", "percentiles")
 
 
 def _sketched(frames: dict[str, DataFrame], key: list[str], few: int = 100, accuracy: int = 1_000, error: float = 0.01) -> DataFrame:
