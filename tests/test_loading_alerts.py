@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from wayline import catalog
-from wayline.streaming.loading_alerts import standing_alerts, start
+from wayline.streaming.loading_alerts import GROUPS, standing_alerts, start
 
 SCHEMA = "event_id long, delivery_id long, event_type string, event_at timestamp_ntz, delay_minutes int"
 NOON = datetime(2024, 5, 1, 12)
@@ -50,3 +50,15 @@ def test_alerts_of_an_export_equal_sums_over_its_events(spark, data_root):
             expected[delivery] = (len(rows), minutes, min(times), max(times), "escalation" if minutes >= 180 else "warning")
     found = {r.delivery_id: tuple(r)[1:] for r in catalog.loading_alerts(spark, folder).collect()}
     assert found == expected and found
+
+
+def test_many_deliveries_share_one_state(spark, tmp_path):
+    source, out, count = str(tmp_path / "events"), str(tmp_path / "out"), 3 * GROUPS
+    events = spark.range(count).selectExpr("id event_id", "id delivery_id", "'loading_delay' event_type", "timestamp_ntz'2024-05-01 12:00:00' event_at",
+                                           "cast(30 + id % 60 as int) delay_minutes")
+    events.write.parquet(source)
+    query = start(spark, source, out)
+    query.awaitTermination()
+    kept = {state["operatorName"]: state["numRowsTotal"] for state in query.lastProgress["stateOperators"]}
+    assert kept["applyInPandasWithState"] <= GROUPS
+    assert {r.delivery_id: r.loading_minutes for r in standing_alerts(spark, out).collect()} == {i: 30 + i % 60 for i in range(count) if i % 60 >= 30}

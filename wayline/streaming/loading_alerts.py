@@ -1,6 +1,6 @@
 """Alerts for deliveries whose loading takes too long, raised while route events arrive.
 
-Repeated events are dropped by their id and delays are added up per delivery. Both are kept as the stream's state without a time limit, so that an event
+Repeated events are dropped by their id and delays are added up per delivery, for many deliveries at once. Both are kept as the stream's state without a time limit, so that an event
 counts however late it comes. Each alert is written once, also if the job is stopped and started again with the same folder. On a cluster with many open
 deliveries, let Spark keep the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 ALERT_SCHEMA = ("delivery_id bigint, loading_events bigint, loading_minutes bigint, first_event_at timestamp_ntz, "
                 "last_event_at timestamp_ntz, alert_level string")
 _TOTALS = "delivery_id bigint, events bigint, minutes bigint, first_us bigint, last_us bigint"  # times in microseconds since 1970
-_STATE = "events bigint, minutes bigint, first_us bigint, last_us bigint, raised boolean"
+_STATE = "totals binary"
 _ROWS = "delivery_id bigint, loading_events bigint, loading_minutes bigint, first_us bigint, last_us bigint, alert_level string"
+#: Groups of deliveries whose totals are kept and added up together, since a call of Python for each delivery takes longer than its sums. A stream that is
+#: started again needs the same number.
+GROUPS = 1_024
+_COMBINED = {"events": "sum", "minutes": "sum", "first_us": "min", "last_us": "max", "raised": "max"}
 
 
 def _part_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,23 +41,24 @@ def alerts(events: DataFrame, warning: int = 60, escalation: int = 180) -> DataF
     take an alerted delivery below the limit again, it gets a row without a level.
     """
     def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, minutes, first, last, raised = state.get if state.exists else (0, 0, None, None, False)
-        for part in parts:
-            count, minutes = count + int(part.events.sum()), minutes + int(part.minutes.sum())
-            earliest, latest = int(part.first_us.min()), int(part.last_us.max())
-            first, last = (earliest, latest) if first is None else (min(first, earliest), max(last, latest))
-        level = None if minutes < warning else "escalation" if minutes >= escalation else "warning"
-        state.update((count, minutes, first, last, raised or level is not None))
-        if raised or level is not None:
-            yield pd.DataFrame({"delivery_id": [key[0]], "loading_events": [count], "loading_minutes": [minutes], "first_us": [first], "last_us": [last],
-                                "alert_level": pd.Series([level], dtype="object")})
+        new = pd.concat(parts).assign(raised=0)[["delivery_id", *_COMBINED]]
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, new.shape[1])
+        totals = pd.concat([pd.DataFrame(known, columns=new.columns), new]).groupby("delivery_id", as_index=False).agg(_COMBINED)
+        reached = totals.minutes >= warning
+        totals["raised"] |= reached.astype("int64")
+        state.update((totals.to_numpy(np.int64).tobytes(),))
+        level = pd.Series(np.where(totals.minutes >= escalation, "escalation", "warning"), dtype="object").where(reached, None)
+        rows = totals.assign(alert_level=level)[(totals.raised == 1) & totals.delivery_id.isin(new.delivery_id)]
+        if len(rows):
+            yield rows.drop(columns="raised").rename(columns={"events": "loading_events", "minutes": "loading_minutes"})
 
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     loading = events.where("event_type = 'loading_delay' and delivery_id is not null").select(
         "event_id", F.col("delivery_id").cast("bigint"), F.coalesce(F.col("delay_minutes"), F.lit(0)).cast("bigint").alias("minutes"),
         F.timestamp_diff("MICROSECOND", epoch, "event_at").alias("at_us"))
     totals = loading.dropDuplicates(["event_id"]).select("delivery_id", "minutes", "at_us").mapInPandas(_part_totals, _TOTALS)
-    rows = totals.groupBy("delivery_id").applyInPandasWithState(follow, _ROWS, _STATE, "append", GroupStateTimeout.NoTimeout)
+    grouped = totals.withColumn("group", F.pmod(F.xxhash64("delivery_id"), F.lit(GROUPS))).groupBy("group")
+    rows = grouped.applyInPandasWithState(follow, _ROWS, _STATE, "append", GroupStateTimeout.NoTimeout)
 
     def moment(us: str) -> Column:
         return epoch + F.make_dt_interval(secs=(F.col(us) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
