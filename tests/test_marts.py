@@ -4,6 +4,7 @@ import pytest
 from compare import compare
 
 from wayline import catalog
+from wayline.plans import marts
 from wayline.plans.sql_checks import available, load_sql
 
 MARTS = ["delivery_performance", "delivery_financial", "route_daily", "customer_monthly",
@@ -29,3 +30,21 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
     rows = sorted(map(tuple, a.collect()), key=repr)
     again = sorted(map(tuple, a.repartition(7).collect()), key=repr)
     assert rows == again
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_deliveries_and_events_are_sorted_no_more_than_needed(spark):
+    deliveries = spark.range(9).selectExpr("id delivery_id", "'planned' delivery_status")
+    events = spark.range(9).selectExpr("id event_id", "id delivery_id", "'traffic' event_type", "5 delay_minutes", "cast(1 as decimal(14,2)) extra_cost")
+    assert plan_of(marts.clean_deliveries(deliveries)).count("Sort [") == 1
+    assert "SortAggregate" not in plan_of(marts.event_totals(events))
+
+
+def test_rows_that_share_a_delivery_id(spark):
+    rows = [(1, "delivered", 5), (1, "delivered", 5), (1, "planned", 4), (2, "failed", None), (2, "delivered", None), (3, "planned", None), (3, "planned", None),
+            (4, "delivered", None), (4, "delivered", 1), (5, "cancelled", 2), (None, "planned", 1)]
+    found = marts.clean_deliveries(spark.createDataFrame(rows, "delivery_id long, delivery_status string, driver_id long")).collect()
+    assert {tuple(r) for r in found} == {(1, "delivered", 5), (3, "planned", None), (5, "cancelled", 2), (None, "planned", 1)} and len(found) == 4
