@@ -5,7 +5,9 @@ from compare import compare
 
 from wayline import catalog
 from wayline.plans import marts
+from wayline.plans.jobs import StudyAnalysis
 from wayline.plans.sql_checks import available, load_sql
+from wayline.plans.warehouse import Analysis
 
 MARTS = ["delivery_performance", "delivery_financial", "route_daily", "customer_monthly",
          "vehicle_reliability"]
@@ -48,3 +50,14 @@ def test_rows_that_share_a_delivery_id(spark):
             (4, "delivered", None), (4, "delivered", 1), (5, "cancelled", 2), (None, "planned", 1)]
     found = marts.clean_deliveries(spark.createDataFrame(rows, "delivery_id long, delivery_status string, driver_id long")).collect()
     assert {tuple(r) for r in found} == {(1, "delivered", 5), (3, "planned", None), (5, "cancelled", 2), (None, "planned", 1)} and len(found) == 4
+
+
+def test_studies_store_only_what_they_read(spark, sf0001):
+    own, whole = StudyAnalysis(spark, sf0001), Analysis(spark, sf0001)
+    assert len(own.base.columns) < len(whole.base.columns) / 2
+    for name in ("features", "vehicle_months"):
+        full = whole.delivery_features if name == "features" else whole.vehicle_month_features
+        found = getattr(own.studies, name)
+        assert found.dtypes == full.dtypes and found.count() == full.count()
+        exact = [column for column in full.columns if column != "trip_hours"]  # a sum of doubles depends on their order
+        assert found.select(exact).exceptAll(full.select(exact)).isEmpty()
