@@ -3,6 +3,7 @@
 import pytest
 from compare import compare
 
+from wayline.functions.columns import local_date
 from wayline import catalog
 from wayline.plans import marts
 from wayline.plans.jobs import StudyAnalysis
@@ -61,3 +62,16 @@ def test_studies_store_only_what_they_read(spark, sf0001):
         assert found.dtypes == full.dtypes and found.count() == full.count()
         exact = [column for column in full.columns if column != "trip_hours"]  # a sum of doubles depends on their order
         assert found.select(exact).exceptAll(full.select(exact)).isEmpty()
+
+
+def test_local_days_do_not_depend_on_the_session(spark):
+    times = spark.sql("""select explode(array(timestamp_ntz'2024-05-31 20:59:59.999999', timestamp_ntz'2024-05-31 21:00:00', timestamp_ntz'1965-02-28 22:30:00',
+        timestamp_ntz'2024-03-10 02:30:00', null)) as t""")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found = [str(r[0]) for r in times.select(local_date("t")).collect()]
+            assert found == ["2024-05-31", "2024-06-01", "1965-03-01", "2024-03-10", "None"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
