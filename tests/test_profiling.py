@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayline.operators.percentiles import percentiles, percentiles_of, sorted_counts
-from wayline.operators.profiling import QUANTILES, profile_tables, typed_values
+from wayline.operators.profiling import QUANTILES, profile_tables, top_values, typed_values, value_counts
 from wayline.sources.tables import Sources
 
 
@@ -61,3 +61,22 @@ def test_values_are_counted_in_their_own_type(spark):
     assert {r.column for r in cells.where("text is not null").collect()} == {1, 4}
     found = {r.column_name: r.distinct_count for r in profile_tables({"made_up": frame}).collect()}
     assert found == {"id": 2, "amount": 2, "short": 1, "at": 2, "name": 2, "flag": 2}
+
+
+def test_profiles_and_frequent_values_share_their_counts(spark):
+    frame = spark.sql("""select * from values
+        (9007199254740993L, 5, 1.50BD, 1234567890123456.78BD, 0.1D, timestamp_ntz'2024-01-01 00:00:00.5', date'2024-02-01', 'a', true),
+        (9007199254740993L, 5, 1.50BD, 1234567890123456.78BD, 0.1D, timestamp_ntz'2024-01-01 00:00:00.5', date'2024-02-01', 'a', true),
+        (10L, 10, 2.00BD, 1.00BD, 2.0D, timestamp_ntz'2023-01-01 00:00:00', date'2023-02-01', 'b', false),
+        (9L, 9, 3.00BD, 2.00BD, 3.0D, timestamp_ntz'2022-01-01 00:00:00', date'2022-02-01', 'c', null) as t(id, few, short, amount, share, at, day, name, flag)""")
+    frames = {"made_up": frame}
+    counts = value_counts(frames).persist()
+    top = {(r.column_name, r["rank"]): (r.value, r["count"]) for r in top_values(frames, 2, counts).collect()}
+    first = {"id": "9007199254740993", "few": "5", "short": "1.50", "amount": "1234567890123456.78", "share": "0.1", "at": "2024-01-01T00:00:00.5",
+             "day": "2024-02-01", "name": "a", "flag": "true"}
+    assert {c: top[c, 1] for c in first} == {c: (value, 2) for c, value in first.items()}
+    # Ties are in the order of text.
+    assert top["id", 2] == ("10", 1) and top["few", 2] == ("10", 1) and top["__rows__", 0] == (None, 1)
+    shared, own = ({tuple(r) for r in profile_tables(frames, counts=given).collect()} for given in (counts, None))
+    assert shared == own
+    counts.unpersist()

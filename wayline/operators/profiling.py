@@ -1,17 +1,16 @@
 """Column profiles, frequent values and filled-cell shares of any table.
 
 Counts and ranges are one aggregation per table, turned into one row per column with
-``inline``. Exact distinct counts come from the different values of each column, compared in their own type. Those of numeric columns are also counted and
-sorted over all tasks, which gives exact quantiles. Frequent values unpivot the table into (column, value) pairs,
-count them with a map-side combined ``groupBy`` and keep the top values per
-column with a ``row_number`` filter that Spark applies before the shuffle. Approximate profiles keep a sketch per column instead.
+``inline``. Exact distinct counts and frequent values come from the counts of each column's values, compared in their own type, which both can share. Those of
+numeric columns are also sorted over all tasks, which gives exact quantiles. The top values per
+column are kept with a ``row_number`` filter that Spark applies before the shuffle. Approximate profiles keep a sketch per column instead.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DataType, DateType, DecimalType, LongType, NumericType, StringType, StructField, TimestampNTZType, TimestampType,
@@ -74,13 +73,14 @@ def column_values(frames: dict[str, DataFrame]) -> DataFrame:
         for f in frame.schema.fields]))) for name, frame in frames.items()]).where("value is not null")
 
 
-def profile_tables(frames: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
+def profile_tables(frames: dict[str, DataFrame], approximate: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Profiles of all columns of the named tables.
 
     If ``approximate``, distinct counts from 100 up and quantiles come from sketches of fixed size, one for each column.
+    ``counts`` are the stored ``value_counts`` of the same tables, if there are any.
     """
     key = ["table_name", "column_name"]
-    found = (_sketched if approximate else _counted)(frames, key)
+    found = _sketched(frames, key) if approximate else _counted(frames, key, counts)
     profiles = reduce(DataFrame.unionByName, [profile_table(f, name) for name, f in frames.items()])
     names = PROFILE_COLUMNS[-len(QUANTILES):]
     return profiles.join(found, key, "left").withColumns({
@@ -111,19 +111,30 @@ def typed_values(columns: list[tuple[int, DataFrame, StructField]]) -> DataFrame
     return reduce(DataFrame.unionByName, [frame.select(F.inline(F.array(*cells))) for frame, cells in frames.values()]).where("column is not null")
 
 
-def _counted(frames: dict[str, DataFrame], key: list[str]) -> DataFrame:
-    named = [(table, frame, field) for table, frame in frames.items() for field in frame.schema.fields]
-    numeric, others = ([(i, frame, field) for i, (_, frame, field) in enumerate(named) if isinstance(field.dataType, NumericType) == wanted]
-                       for wanted in (True, False))
+def _named(frames: dict[str, DataFrame]) -> list[tuple[str, DataFrame, StructField]]:
+    """All columns of the tables; their places in this list number them."""
+    return [(table, frame, field) for table, frame in frames.items() for field in frame.schema.fields]
+
+
+def value_counts(frames: dict[str, DataFrame], numeric: bool | None = None) -> DataFrame:
+    """How often each value of each column occurs, in ``n`` beside the columns of ``typed_values``; of numeric or other columns only if so asked."""
+    chosen = [(i, frame, field) for i, (_, frame, field) in enumerate(_named(frames)) if numeric in (None, isinstance(field.dataType, NumericType))]
+    return typed_values(chosen).groupBy("column", "number", "whole", "moment", "text").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _counted(frames: dict[str, DataFrame], key: list[str], counts: DataFrame | None) -> DataFrame:
+    named = _named(frames)
     found = []
-    if numeric:
-        counts = sorted_counts(typed_values(numeric).groupBy("column", "number", "whole", "text").agg(F.count(F.lit(1)).alias("n")),
-                               ["column"], ["number", "whole", "text"])
-        found.append(counts.groupBy("column").agg(F.count(F.lit(1)).alias("_distinct")).join(
-            percentiles_of(counts, ["column"], "number", list(QUANTILES)), "column", "left"))
-    if others:
-        found.append(typed_values(others).select("column", "whole", "moment", "text").distinct().groupBy("column").agg(
-            F.count(F.lit(1)).alias("_distinct")).withColumn("percentiles", F.lit(None).cast("array<double>")))
+    for numeric in (True, False):
+        places = [i for i, (_, _, field) in enumerate(named) if isinstance(field.dataType, NumericType) == numeric]
+        if not places:
+            continue
+        values = value_counts(frames, numeric) if counts is None else counts.where(F.col("column").isin(places))
+        if numeric:
+            values = sorted_counts(values.select("column", "number", "whole", "text", "n"), ["column"], ["number", "whole", "text"])
+        distinct = values.groupBy("column").agg(F.count(F.lit(1)).alias("_distinct"))
+        found.append(distinct.join(percentiles_of(values, ["column"], "number", list(QUANTILES)), "column", "left") if numeric
+                     else distinct.withColumn("percentiles", F.lit(None).cast("array<double>")))
     names = F.array(*[F.struct(F.lit(table).alias(key[0]), F.lit(field.name).alias(key[1])) for table, _, field in named])
     return reduce(DataFrame.unionByName, found).select(F.get(names, "column").alias("_name"), "_distinct", "percentiles").select(
         "_name.*", "_distinct", "percentiles")
@@ -144,27 +155,38 @@ def _sketched(frames: dict[str, DataFrame], key: list[str], few: int = 100, accu
     return sketches.join(exact, key, "left").withColumn("_distinct", F.coalesce("_exact", "_about")).drop("_exact", "_about")
 
 
-def top_values(frame: DataFrame, table: str, top_n: int = 5) -> DataFrame:
-    """The ``top_n`` most frequent non-NULL values per column, plus the surplus of repeated rows."""
-    pairs = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), as_text(f.name, f.dataType).alias("value"))
-        for f in frame.schema.fields
-    ])
-    counted = (
-        frame.select(F.inline(pairs)).where(F.col("value").isNotNull())
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    )
-    from pyspark.sql import Window
-    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    ranked = counted.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n)
-    surplus = frame.agg(F.count(F.lit(1)).alias("_n")).crossJoin(
-        frame.distinct().agg(F.count(F.lit(1)).alias("_d"))
-    ).select(
-        F.lit("__rows__").alias("column_name"), F.lit(0).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("value"), (F.col("_n") - F.col("_d")).cast("bigint").alias("count"),
-    )
-    return ranked.select("column_name", "rank", "value", F.col("count").cast("bigint")).unionByName(
-        surplus).select(F.lit(table).alias("table_name"), "column_name", "rank", "value", "count")
+def _text_of_counted(named: list[tuple[str, DataFrame, StructField]]) -> Column:
+    """The text of a value in ``value_counts``, written as its column's type writes it."""
+    places: dict[DataType, list[int]] = {}
+    for i, (_, _, field) in enumerate(named):
+        places.setdefault(field.dataType, []).append(i)
+    text = F.lit(None).cast("string")
+    for kind, columns in places.items():
+        held = ("whole" if isinstance(kind, (LongType, BooleanType)) else "number" if isinstance(kind, NumericType)
+                else "moment" if isinstance(kind, (DateType, TimestampNTZType)) else None)
+        if held is not None:
+            text = F.when(F.col("column").isin(columns), as_text(F.col(held).cast(kind), kind)).otherwise(text)
+    return F.coalesce("text", text)
+
+
+def top_values(frames: dict[str, DataFrame], top_n: int = 5, counts: DataFrame | None = None) -> DataFrame:
+    """The ``top_n`` most frequent non-NULL values per column of the named tables, plus each table's surplus of repeated rows.
+
+    ``counts`` are the stored ``value_counts`` of the same tables, if there are any.
+    """
+    named = _named(frames)
+    counts = value_counts(frames) if counts is None else counts
+    order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
+    ranked = counts.select("column", _text_of_counted(named).alias("value"), F.col("n").alias("count")).withColumn(
+        "rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n)
+    names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name")) for table, _, field in named])
+    found = [ranked.withColumn("_name", F.get(names, "column")).select("_name.*", "rank", "value", "count")]
+    for table, frame in frames.items():
+        rows = frame.agg(F.count(F.lit(1)).alias("_n")).crossJoin(frame.distinct().agg(F.count(F.lit(1)).alias("_d")))
+        found.append(rows.select(
+            F.lit(table).alias("table_name"), F.lit("__rows__").alias("column_name"), F.lit(0).cast("int").alias("rank"),
+            F.lit(None).cast("string").alias("value"), (F.col("_n") - F.col("_d")).cast("bigint").alias("count")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def filled_cells(frame: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:

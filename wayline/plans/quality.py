@@ -24,10 +24,15 @@ from wayline.operators.findings import (
 from wayline.operators.profiling import filled_cells, profile_tables, share, top_values
 from wayline.plans import contracts as C
 from wayline.plans.marts import clean_deliveries, trip_intervals, unique_visits
+from wayline.session import stored
 from wayline.sources.maintenance import coerce_maintenance
 from wayline.sources.tables import Sources
 
 
+#: What the rules read of the cleaned deliveries.
+TRIP_COLUMNS = ("delivery_id", "vehicle_id", "driver_id", "planned_departure_at", "actual_departure_at", "actual_delivery_at")
+
+
 class Part:
     """The checks one rule family declares, and what decides them.
 
@@ -574,7 +579,12 @@ class QualityRules:
         return [*self.record_parts(), self.manifest(), self.prior_history()]
 
     def report(self) -> DataFrame:
-        """All findings. The failures are checkpointed, since counts and samples both read them."""
+        """All findings. The failures are checkpointed, since counts and samples both read them.
+
+        Several rules read the cleaned deliveries, so these are stored first.
+        """
+        if self.clean is not None:
+            self.clean = stored(self.clean.select(*[c for c in TRIP_COLUMNS if c in self.clean.columns]), "trips")
         parts = self.parts()
         checks = [c for p in parts for c in p.checks]
         found = summarise(self.spark, self.failed(parts).checkpoint(), checks, self.max_samples)
@@ -664,10 +674,14 @@ def completeness(rules: QualityRules) -> DataFrame:
     return out.unionByName(overall)
 
 
-def profile_columns(sources: Sources, approximate: bool = False) -> DataFrame:
-    """Profiles of every present data table; the maintenance log as stored text."""
-    return profile_tables({t: sources[t] for t in C.DATA_TABLES if sources.has(t)}, approximate)
+def data_tables(sources: Sources) -> dict[str, DataFrame]:
+    """Every present data table; the maintenance log as stored text."""
+    return {t: sources[t] for t in C.DATA_TABLES if sources.has(t)}
+
+
+def profile_columns(sources: Sources, approximate: bool = False, counts: DataFrame | None = None) -> DataFrame:
+    return profile_tables(data_tables(sources), approximate, counts)
 
 
-def profile_top_values(sources: Sources, top_n: int = 5) -> DataFrame:
-    return _union([top_values(sources[t], t, top_n) for t in C.DATA_TABLES if sources.has(t)])
+def profile_top_values(sources: Sources, top_n: int = 5, counts: DataFrame | None = None) -> DataFrame:
+    return top_values(data_tables(sources), top_n, counts)
