@@ -1,6 +1,7 @@
 """Closed-form tests with known answers, and distributed fits against dense NumPy."""
 
 import math
+import threading
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators import inference
 from wayline.operators.models import Design, f_upper_tail, fit_glm
+from wayline.plans.hypotheses import Studies
 
 
 def test_risk_difference_known_answer(spark):
@@ -219,3 +221,20 @@ def test_models_refuse_columns_with_too_many_values(spark, monkeypatch):
     assert models.levels(frame, ["b"]) == {"b": ["0", "1", "2", "3", "4"]}
     with pytest.raises(ValueError):
         models.levels(frame, ["a", "b"])
+
+
+def test_studies_run_at_the_same_time_and_keep_their_order(spark, monkeypatch):
+    names = ["loading_delay", "express", "breakdown", "maintenance", "customer_margin", "overload"]
+    started = threading.Barrier(len(names), timeout=60)
+
+    def study(name):
+        def run(self):
+            started.wait()  # breaks unless all six have started
+            return [(name, *[None] * 10)]
+        return run
+
+    for name in names:
+        monkeypatch.setattr(Studies, name, study(name))
+    monkeypatch.setattr(Studies, "gates", lambda self: {})
+    monkeypatch.setattr(Studies, "packed", None)
+    assert [row.study for row in Studies(spark, None, None).all_results().collect()] == names
