@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayline.operators.percentiles import percentiles, percentiles_of, sorted_counts
-from wayline.operators.profiling import QUANTILES, profile_tables, top_values, typed_values, value_counts
+from wayline.operators.profiling import QUANTILES, frequent_counts, profile_tables, top_values, typed_values, value_counts
 from wayline.sources.tables import Sources
 
 
@@ -80,3 +80,14 @@ def test_profiles_and_frequent_values_share_their_counts(spark):
     shared, own = ({tuple(r) for r in profile_tables(frames, counts=given).collect()} for given in (counts, None))
     assert shared == own
     counts.unpersist()
+
+
+def test_only_values_that_can_be_among_the_most_frequent_are_ranked(spark):
+    often = [(0, value, n) for value, n in zip("abcde", [9, 7, 7, 4, 4])]
+    rare = [(0, f"r{i}", 1) for i in range(50)]
+    unique = [(1, f"u{i}", 1) for i in range(8)]
+    few = [(2, "x", 3), (2, "y", 1)]
+    counts = spark.createDataFrame(often + rare + unique + few, "column int, text string, n bigint")
+    kept = lambda top: sorted(tuple(r) for r in frequent_counts(counts, top).select("column", "text", "n").collect())
+    assert kept(5) == sorted(often + unique + few)
+    assert kept(2) == sorted(often[:3] + unique + few)  # the second place is shared

@@ -29,7 +29,7 @@ def as_text(column: str | Column, data_type) -> Column:
     """A value as text: timestamps in ISO form, decimals at their stored scale."""
     c = F.col(column) if isinstance(column, str) else column
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
-        return F.regexp_replace(c.cast("string"), " ", "T")
+        return F.replace(c.cast("string"), F.lit(" "), F.lit("T"))
     if isinstance(data_type, BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")
@@ -169,6 +169,15 @@ def _text_of_counted(named: list[tuple[str, DataFrame, StructField]]) -> Column:
     return F.coalesce("text", text)
 
 
+def frequent_counts(counts: DataFrame, top_n: int) -> DataFrame:
+    """The counts without values that occur less often than ``top_n`` others of their column, so that few are left to write as text and sort."""
+    more = Window.partitionBy("column").orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per column and number of occurrences.
+    least = counts.groupBy("column", "n").agg(F.count(F.lit(1)).alias("_values")).withColumn("_more", F.coalesce(F.sum("_values").over(more), F.lit(0))).where(
+        F.col("_more") < top_n).groupBy("column").agg(F.min("n").alias("_least"))
+    return counts.join(F.broadcast(least), "column").where(F.col("n") >= F.col("_least")).drop("_least")
+
+
 def top_values(frames: dict[str, DataFrame], top_n: int = 5, counts: DataFrame | None = None) -> DataFrame:
     """The ``top_n`` most frequent non-NULL values per column of the named tables, plus each table's surplus of repeated rows.
 
@@ -177,7 +186,7 @@ def top_values(frames: dict[str, DataFrame], top_n: int = 5, counts: DataFrame |
     named = _named(frames)
     counts = value_counts(frames) if counts is None else counts
     order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
-    ranked = counts.select("column", _text_of_counted(named).alias("value"), F.col("n").alias("count")).withColumn(
+    ranked = frequent_counts(counts, top_n).select("column", _text_of_counted(named).alias("value"), F.col("n").alias("count")).withColumn(
         "rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n)
     names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name")) for table, _, field in named])
     found = [ranked.withColumn("_name", F.get(names, "column")).select("_name.*", "rank", "value", "count")]
